@@ -1,0 +1,16 @@
+"""Binding a Column once for reuse inside a larger expression."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and return ``body(bound_value)``.
+
+    Column expressions are trees: using a computed value twice copies its
+    whole subtree, and Spark then evaluates it twice.  A one-element
+    ``transform`` binds it to a lambda variable instead, so the value is
+    computed once per row however often ``body`` refers to it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
