@@ -14,8 +14,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobleads.functions.bind import let
-
 _FLAGS = "(?iU)"
 
 
@@ -40,12 +38,19 @@ def alternation(patterns) -> str:
     return _FLAGS + "|".join(f"(?:{p})" for p in pats)
 
 
+def _quoted(term: str) -> str:
+    """A Java regex matching ``term`` literally."""
+    return "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
 def contains_any(text: Column, terms) -> Column:
-    """True when any term is a plain substring of the text."""
-    cond = F.lit(False)
-    for t in terms:
-        cond = cond | F.contains(text, F.lit(t))
-    return cond
+    """True when any term is a plain (case-sensitive) substring of the text.
+
+    One regex of quoted literals keeps the plan small however long the list."""
+    terms = list(terms)
+    if not terms:
+        return F.lit(False)
+    return text.rlike("|".join(_quoted(t) for t in terms))
 
 
 def first_contained(text: Column, terms, default=None) -> Column:
@@ -78,17 +83,26 @@ def first_pattern_pos(text: Column, patterns) -> Column:
 
 
 def evidence_at(text: Column, patterns, pos: Column, max_chars: int = 120) -> Column:
-    """Text matched by pattern number ``pos`` (1-based), cut to ``max_chars``; '' when pos is null."""
-    expr = None
-    for i, p in enumerate(patterns, start=1):
-        val = F.regexp_substr(text, F.lit(java_regex(p)))
-        expr = F.when(pos == i, val) if expr is None else expr.when(pos == i, val)
-    return F.substring(F.coalesce(expr, F.lit("")), 1, max_chars)
-
-
-def first_evidence(text: Column, patterns, max_chars: int = 120) -> Column:
-    """Text matched by the first pattern in list order, cut to ``max_chars``; '' if none."""
-    return let(text, lambda t: let(first_pattern_pos(t, patterns), lambda pos: evidence_at(t, patterns, pos, max_chars)))
+    """Text matched by pattern number ``pos`` (1-based), cut to ``max_chars``; '' when pos is null.
+
+    The pattern is picked from a literal array by position, so the plan holds
+    one search expression rather than one branch per pattern; the regex is
+    compiled only for rows that have a match."""
+    pats = F.array(*[F.lit(java_regex(p)) for p in patterns])
+    found = F.when(pos.isNotNull(), F.regexp_substr(text, F.element_at(pats, pos)))
+    return F.substring(F.coalesce(found, F.lit("")), 1, max_chars)
+
+
+def with_first_evidence(df, text_col: str, patterns, evidence_col: str, pos_col: str | None = None, max_chars: int = 120):
+    """Add the text matched by the first pattern in list order (cut to
+    ``max_chars``, '' if none) and optionally its 1-based position.
+
+    The position is computed in its own projection so the evidence lookup
+    refers to it instead of repeating the search."""
+    pos_name = pos_col or f"__{evidence_col}_pos"
+    step = df.withColumn(pos_name, first_pattern_pos(F.col(text_col), patterns))
+    step = step.withColumn(evidence_col, evidence_at(F.col(text_col), patterns, F.col(pos_name), max_chars))
+    return step if pos_col else step.drop(pos_name)
 
 
 def first_word_pos(text: Column, words) -> Column:

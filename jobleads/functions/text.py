@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobleads import rules
-from jobleads.functions.bind import let
 
 # Markup removed when a text holds both angle brackets: comments, script and
 # style elements, declarations, processing instructions and tags.
@@ -33,17 +32,17 @@ def collapse_whitespace(c: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode HTML entities with the commons-text codec shipped with Spark."""
-    def decode(pre: Column) -> Column:
-        decoded = F.call_function(
-            "try_reflect",
-            F.lit("org.apache.commons.text.StringEscapeUtils"),
-            F.lit("unescapeHtml4"),
-            pre,
-        )
-        return F.coalesce(decoded, pre)
-
-    return let(F.replace(c, F.lit("&apos;"), F.lit("'")), decode)
+    """Decode HTML entities with the commons-text codec shipped with Spark.
+
+    That codec knows the HTML 4 names, which lack ``&apos;``; it is decoded
+    first.  The codec returns its input for text without entities and never
+    fails on a non-null string."""
+    return F.call_function(
+        "try_reflect",
+        F.lit("org.apache.commons.text.StringEscapeUtils"),
+        F.lit("unescapeHtml4"),
+        F.replace(c, F.lit("&apos;"), F.lit("'")),
+    )
 
 
 def strip_markup(c: Column) -> Column:
@@ -68,7 +67,7 @@ def match_text(c: Column, budget: int | None = None) -> Column:
     """Lower-cased cleaned text; an optional budget cuts the raw text first."""
     if budget is None:
         return F.lower(clean_text(c))
-    return let(F.substring(c, 1, budget), lambda s: F.lower(clean_text(s)))
+    return F.lower(clean_text(F.substring(c, 1, budget)))
 
 
 def match_prefix(raw: Column, cleaned_full: Column, budget: int) -> Column:

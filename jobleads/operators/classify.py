@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobleads import rules as R
 from jobleads.functions import evidence as E
-from jobleads.functions.bind import let
+from jobleads.functions.stage import pin
 
 
 def role_family(match_title: Column, rules: R.RuleSet = R.DEFAULT_RULES) -> Column:
@@ -37,90 +37,90 @@ def agency_flag(match_company: Column, rules: R.RuleSet = R.DEFAULT_RULES) -> Co
 
 
 def restriction_text(match_title: Column, match_location: Column, match_desc_3500: Column) -> Column:
+    """Title, location and description prefix joined by single spaces, as searched for restrictions."""
     return F.concat_ws(" ", match_title, match_location, match_desc_3500)
 
 
-def restriction_pos(text: Column, rules: R.RuleSet = R.DEFAULT_RULES) -> Column:
-    """1-based position of the first hard-restriction pattern matching the text."""
-    return E.first_pattern_pos(text, rules.hard_restriction_patterns)
+def remote_text(match_location: Column, match_desc_4000: Column) -> Column:
+    """Location and description prefix joined by a space, as searched for remote proof."""
+    return F.concat(match_location, F.lit(" "), match_desc_4000)
 
 
-def restricted_place(match_location: Column, rules: R.RuleSet = R.DEFAULT_RULES) -> Column:
-    """First listed place named as a whole word in the location, unless the
-    location holds a strong worldwide word; null otherwise."""
+def with_restriction(df: DataFrame, rules: R.RuleSet = R.DEFAULT_RULES) -> DataFrame:
+    """Add restricted, restriction_evidence and restriction_pattern_pos.
+
+    Needs m_title, m_location and m_desc_3500.  (a) The first hard-restriction
+    pattern, in list order, matching title, location and description gives
+    the evidence; (b) else, unless the location holds a strong worldwide
+    word, the first listed place named in the location as a whole word;
+    (c) else unrestricted."""
     places = F.array(*[F.lit(p) for p in rules.restricted_places])
-    pos = E.first_word_pos(match_location, rules.restricted_places)
-    strong = E.contains_any(match_location, rules.location_strong_words)
-    return F.when(~strong & pos.isNotNull(), F.element_at(places, pos))
-
-
-def restriction_status(text: Column, match_location: Column, rules: R.RuleSet = R.DEFAULT_RULES) -> Column:
-    """struct(restricted, evidence, pattern_pos)."""
-    pats = rules.hard_restriction_patterns
-
-    def body(t: Column) -> Column:
-        return let(
-            F.struct(restriction_pos(t, rules).alias("pos"), restricted_place(match_location, rules).alias("place")),
-            lambda m: F.struct(
-                (m.getField("pos").isNotNull() | m.getField("place").isNotNull()).alias("restricted"),
-                F.when(m.getField("pos").isNotNull(), E.evidence_at(t, pats, m.getField("pos"), R.EVIDENCE_CHARS))
-                .when(m.getField("place").isNotNull(), m.getField("place"))
-                .otherwise(F.lit(R.NO_RESTRICTION))
-                .alias("evidence"),
-                m.getField("pos").alias("pattern_pos"),
-            ),
-        )
-
-    return let(text, body)
-
-
-def remote_status(match_location: Column, match_desc_4000: Column, rules: R.RuleSet = R.DEFAULT_RULES) -> Column:
-    """struct(remote_class, evidence): proven worldwide, weak remote or unknown."""
-    both = F.concat(match_location, F.lit(" "), match_desc_4000)
-
-    def body(m: Column) -> Column:
-        loc_word, strong = m.getField("loc_word"), m.getField("strong")
-        weak_any = E.any_pattern(match_location, rules.weak_remote_patterns) | E.any_pattern(
-            match_desc_4000, rules.weak_remote_patterns
-        )
-        weak_ev = E.first_evidence(m.getField("both"), rules.weak_remote_patterns, R.EVIDENCE_CHARS)
-        return (
-            F.when(loc_word.isNotNull(), F.struct(F.lit(R.PROVEN).alias("remote_class"), F.substring(loc_word, 1, R.EVIDENCE_CHARS).alias("evidence")))
-            .when(strong != "", F.struct(F.lit(R.PROVEN).alias("remote_class"), strong.alias("evidence")))
-            .when(
-                weak_any,
-                F.struct(
-                    F.lit(R.WEAK).alias("remote_class"),
-                    let(weak_ev, lambda w: F.when(w == "", F.lit("remote")).otherwise(w)).alias("evidence"),
-                ),
-            )
-            .otherwise(F.struct(F.lit(R.UNKNOWN_LOCATION).alias("remote_class"), F.lit(R.NO_REMOTE_PROOF).alias("evidence")))
-        )
-
-    first = F.struct(
-        E.first_contained(match_location, rules.location_strong_words).alias("loc_word"),
-        both.alias("both"),
+    step = df.select("*", restriction_text(F.col("m_title"), F.col("m_location"), F.col("m_desc_3500")).alias("__rtext"))
+    step = step.select(
+        "*", E.first_pattern_pos(F.col("__rtext"), rules.hard_restriction_patterns).alias("restriction_pattern_pos")
+    )
+    step = step.select(
+        "*",
+        F.when(
+            F.col("restriction_pattern_pos").isNull() & ~E.contains_any(F.col("m_location"), rules.location_strong_words),
+            E.first_word_pos(F.col("m_location"), rules.restricted_places),
+        ).alias("__place_pos"),
     )
-    return let(
-        first,
-        lambda f: let(
-            F.struct(
-                f.getField("loc_word").alias("loc_word"),
-                f.getField("both").alias("both"),
-                F.when(
-                    f.getField("loc_word").isNull(),
-                    E.first_evidence(f.getField("both"), rules.strong_global_patterns, R.EVIDENCE_CHARS),
-                ).otherwise(F.lit("")).alias("strong"),
-            ),
-            body,
+    pos, place_pos = F.col("restriction_pattern_pos"), F.col("__place_pos")
+    step = step.select(
+        *[c for c in step.columns if c not in ("__rtext", "__place_pos")],
+        (pos.isNotNull() | place_pos.isNotNull()).alias("restricted"),
+        F.when(pos.isNotNull(), E.evidence_at(F.col("__rtext"), rules.hard_restriction_patterns, pos, R.EVIDENCE_CHARS))
+        .when(place_pos.isNotNull(), F.element_at(places, place_pos))
+        .otherwise(F.lit(R.NO_RESTRICTION))
+        .alias("restriction_evidence"),
+    )
+    return pin(step, "restricted", "restriction_evidence", "restriction_pattern_pos")
+
+
+def with_remote(df: DataFrame, rules: R.RuleSet = R.DEFAULT_RULES) -> DataFrame:
+    """Add remote_class, global_remote_evidence and weak_evidence.
+
+    Needs m_location and m_desc_4000.  (a) The first strong location word
+    contained in the location, or (b) the first strong worldwide pattern
+    over location and description, proves worldwide scope; (c) else a weak
+    remote pattern in location or description gives weak remote, with the
+    first weak match over both as evidence; (d) else unknown location."""
+    loc, desc = F.col("m_location"), F.col("m_desc_4000")
+    step = df.select(
+        "*",
+        remote_text(loc, desc).alias("__both"),
+        E.first_contained(loc, rules.location_strong_words).alias("__loc_word"),
+        (E.any_pattern(loc, rules.weak_remote_patterns) | E.any_pattern(desc, rules.weak_remote_patterns)).alias(
+            "__weak_any"
         ),
     )
-
-
-def weak_evidence(match_location: Column, match_desc_4000: Column, rules: R.RuleSet = R.DEFAULT_RULES) -> Column:
-    """First weak-remote match over location and description, cut to 120 characters."""
-    both = F.concat(match_location, F.lit(" "), match_desc_4000)
-    return E.first_evidence(both, rules.weak_remote_patterns, R.EVIDENCE_CHARS)
+    both, loc_word, weak_any = F.col("__both"), F.col("__loc_word"), F.col("__weak_any")
+    step = step.select(
+        "*",
+        F.when(loc_word.isNull(), E.first_pattern_pos(both, rules.strong_global_patterns)).alias("__strong_pos"),
+        F.when(weak_any, E.first_pattern_pos(both, rules.weak_remote_patterns)).alias("__weak_pos"),
+    )
+    strong_pos = F.col("__strong_pos")
+    step = step.select(
+        "*",
+        E.evidence_at(both, rules.weak_remote_patterns, F.col("__weak_pos"), R.EVIDENCE_CHARS).alias("weak_evidence"),
+        E.evidence_at(both, rules.strong_global_patterns, strong_pos, R.EVIDENCE_CHARS).alias("__strong_ev"),
+    )
+    weak_ev = F.col("weak_evidence")
+    step = step.select(
+        *[c for c in step.columns if not c.startswith("__")],
+        F.when(loc_word.isNotNull() | strong_pos.isNotNull(), F.lit(R.PROVEN))
+        .when(weak_any, F.lit(R.WEAK))
+        .otherwise(F.lit(R.UNKNOWN_LOCATION))
+        .alias("remote_class"),
+        F.when(loc_word.isNotNull(), F.substring(loc_word, 1, R.EVIDENCE_CHARS))
+        .when(strong_pos.isNotNull(), F.col("__strong_ev"))
+        .when(weak_any, F.when(weak_ev == "", F.lit("remote")).otherwise(weak_ev))
+        .otherwise(F.lit(R.NO_REMOTE_PROOF))
+        .alias("global_remote_evidence"),
+    )
+    return pin(step, "remote_class", "global_remote_evidence", "weak_evidence")
 
 
 def timezone_evidence(match_desc_3000: Column, rules: R.RuleSet = R.DEFAULT_RULES) -> Column:

@@ -106,13 +106,22 @@ def company_identity(df: DataFrame, suffixes: DataFrame, meta_col: str = "compan
     """Add company_domain and company_website.
 
     Domain: the metadata domain as given, else the registered domain of the
-    metadata website, else that of the posting URL, else the company key
-    without spaces.  Website: the metadata website, else 'https://' plus a
-    dotted domain, else ''."""
+    metadata website, else that of the posting URL (``url_c``), else the
+    company key (of ``company_c``) without spaces.  Website: the metadata
+    website, else 'https://' plus a dotted domain, else ''.  Both URL columns
+    are resolved through one lookup of their distinct hosts."""
     meta = F.col(meta_col)
-    step = df.withColumn("__meta_web", F.coalesce(meta.getField("company_website"), F.lit("")))
-    step = attach_registered_domain(step, "__meta_web", "__web_domain", suffixes)
-    step = attach_registered_domain(step, "url_c", "__url_domain", suffixes)
+    step = df.select(
+        "*",
+        F.coalesce(meta.getField("company_website"), F.lit("")).alias("__meta_web"),
+        T.url_host(F.coalesce(meta.getField("company_website"), F.lit(""))).alias("__web_host"),
+        T.url_host(F.col("url_c")).alias("__url_host"),
+    )
+    hosts = step.select(F.col("__web_host").alias("host")).unionByName(step.select(F.col("__url_host").alias("host")))
+    domains = host_domains(hosts, suffixes)
+    web = domains.select(F.col("host").alias("__web_host"), F.col("domain").alias("__web_domain"))
+    url = domains.select(F.col("host").alias("__url_host"), F.col("domain").alias("__url_domain"))
+    step = step.join(web, "__web_host", "left").join(url, "__url_host", "left")
     domain = F.coalesce(
         nonempty(meta.getField("company_domain")),
         nonempty(F.col("__web_domain")),
@@ -125,4 +134,6 @@ def company_identity(df: DataFrame, suffixes: DataFrame, meta_col: str = "compan
         .when(F.contains(F.col("company_domain"), F.lit(".")), F.concat(F.lit("https://"), F.col("company_domain")))
         .otherwise(F.lit(""))
     )
-    return step.withColumn("company_website", website).drop("__meta_web", "__web_domain", "__url_domain")
+    return step.withColumn("company_website", website).drop(
+        "__meta_web", "__web_host", "__url_host", "__web_domain", "__url_domain"
+    )

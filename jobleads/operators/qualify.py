@@ -1,18 +1,23 @@
 """Feature columns, the ten qualification gates and the lead projection.
 
-``featurize`` adds every classifier and score column to canonical posting
-rows; ``gate_columns`` adds one boolean per gate; ``qualified_leads`` keeps
-the rows passing all gates and projects the lead columns plus dedup keys.
+Features are added in a few narrow projections, each referring to columns of
+the one before, so every costly value (cleaned text, a pattern search) is
+computed once per row and all of it stays in whole-stage generated code.
+
+``featurize`` adds every classifier, score and gate column to posting rows.
+``featurize_passing`` reaches the same passing rows faster: the gates are
+independent predicates, so the cheap ones (URL, trust, headcount, age,
+agency, role, seniority) run first and the description is cleaned and
+searched only for the rows they keep.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobleads import rules as R
 from jobleads.functions import dates as D
-from jobleads.functions.bind import let
 from jobleads.functions import text as T
 from jobleads.operators import classify as C
 from jobleads.operators import identity as I
@@ -25,6 +30,8 @@ GATES = (
     "url_ok", "not_agency", "core_role", "not_junior", "fresh",
     "unrestricted", "worldwide", "headcount_ok", "tier_ok", "trusted",
 )
+# Gates decided by short fields alone, checked before any description work.
+CHEAP_GATES = ("url_ok", "trusted", "headcount_ok", "fresh", "not_agency", "core_role", "not_junior")
 
 LEAD_COLUMNS = (
     "quality_tier", "company", "company_domain", "company_website", "company_headcount_bucket",
@@ -35,156 +42,143 @@ LEAD_COLUMNS = (
 )
 DEDUP_KEYS = ("url_key", "company_key", "title_key")
 
-
-def _extend(x: Column, names: list, new: dict) -> tuple[Column, list]:
-    fields = [x.getField(n).alias(n) for n in names] + [v.alias(k) for k, v in new.items()]
-    return F.struct(*fields), names + list(new)
-
-
 FEATURE_FIELDS = (
     "company_c", "title_c", "location_c", "url_c", "desc_c",
     "m_company", "m_title", "m_location", "m_desc_full", "m_desc_3000", "m_desc_3500", "m_desc_4000", "m_desc_5000",
     "role_family", "seniority", "is_agency", "restricted", "restriction_evidence", "restriction_pattern_pos",
-    "remote_class", "global_remote_evidence", "timezone_evidence", "tag_array", "tech_stack_detected", "tag_count",
-    "days_old", "company_headcount_bucket", "trust", "raw_score", "icp_score", "score_reasons", "quality_tier",
-    *GATES, "first_failed",
+    "remote_class", "global_remote_evidence", "weak_evidence", "timezone_evidence", "tag_array",
+    "tech_stack_detected", "tag_count", "days_old", "company_headcount_bucket", "trust",
+    "raw_score", "icp_score", "score_reasons", "quality_tier", *GATES, "first_failed",
 )
 
 
-def feature_struct(as_of: str = DEFAULT_AS_OF, rules: R.RuleSet = R.DEFAULT_RULES) -> Column:
-    """One struct with every cleaned text, classifier, score, tier and gate value.
+def short_fields(df: DataFrame, as_of: str = DEFAULT_AS_OF, rules: R.RuleSet = R.DEFAULT_RULES) -> DataFrame:
+    """Cleaned short texts and everything decided by them.
 
-    Reads company, title, location, url, description (raw), posted,
-    trust_score and company_meta (null metadata counts as absent)."""
-    texts = F.struct(
+    Reads company, title, location, url, posted, trust_score, company_meta."""
+    step = df.select(
+        "*",
         T.clean_text(F.col("company")).alias("company_c"),
         T.clean_text(F.col("title")).alias("title_c"),
         T.clean_text(F.col("location")).alias("location_c"),
         T.clean_text(F.col("url")).alias("url_c"),
-        T.clean_text(F.col("description")).alias("desc_c"),
-        F.coalesce(F.col("description"), F.lit("")).alias("desc_raw"),
     )
-    names0 = ["company_c", "title_c", "location_c", "url_c", "desc_c", "desc_raw"]
-
-    def level1(x):
-        raw, full = x.getField("desc_raw"), x.getField("desc_c")
-        y, names1 = _extend(
-            x,
-            names0,
-            {
-                "m_company": F.lower(x.getField("company_c")),
-                "m_title": F.lower(x.getField("title_c")),
-                "m_location": F.lower(x.getField("location_c")),
-                "m_desc_full": F.lower(full),
-                "m_desc_3000": T.match_prefix(raw, full, R.TIMEZONE_BUDGET),
-                "m_desc_3500": T.match_prefix(raw, full, R.RESTRICTION_BUDGET),
-                "m_desc_4000": T.match_prefix(raw, full, R.REMOTE_BUDGET),
-                "m_desc_5000": T.match_prefix(raw, full, R.TECH_BUDGET),
-            },
-        )
-        return let(y, lambda y: level2(y, names1))
-
-    def level2(y, names1):
-        z, names2 = _extend(
-            y,
-            names1,
-            {
-                "role_family": C.role_family(y.getField("m_title"), rules),
-                "seniority": C.seniority(y.getField("m_title"), rules),
-                "is_agency": C.agency_flag(y.getField("m_company"), rules),
-                "_restriction": C.restriction_status(
-                    C.restriction_text(y.getField("m_title"), y.getField("m_location"), y.getField("m_desc_3500")),
-                    y.getField("m_location"),
-                    rules,
-                ),
-                "_remote": C.remote_status(y.getField("m_location"), y.getField("m_desc_4000"), rules),
-                "timezone_evidence": C.timezone_evidence(y.getField("m_desc_3000"), rules),
-                "tag_array": C.tech_tag_array(y.getField("m_desc_5000"), rules),
-                "days_old": D.posting_age(F.col("posted"), as_of),
-                "company_headcount_bucket": S.headcount_bucket(F.col("company_meta")),
-                "trust": F.coalesce(F.col("trust_score"), F.lit(0)),
-            },
-        )
-        return let(z, lambda z: level3(z, names2))
-
-    def level3(z, names2):
-        kept = [n for n in names2 if not n.startswith("_")]
-        w, names3 = _extend(
-            z,
-            kept,
-            {
-                "restricted": z.getField("_restriction").getField("restricted"),
-                "restriction_evidence": z.getField("_restriction").getField("evidence"),
-                "restriction_pattern_pos": z.getField("_restriction").getField("pattern_pos"),
-                "remote_class": z.getField("_remote").getField("remote_class"),
-                "global_remote_evidence": z.getField("_remote").getField("evidence"),
-                "tech_stack_detected": C.tech_tags(z.getField("tag_array")),
-                "tag_count": F.size(z.getField("tag_array")),
-            },
-        )
-        return let(w, lambda w: level4(w, names3))
-
-    def level4(w, names3):
-        parts = S.score_parts(
-            w.getField("remote_class"),
-            w.getField("restriction_evidence"),
-            w.getField("timezone_evidence"),
-            w.getField("company_headcount_bucket"),
-            F.col("company_meta"),
-            w.getField("m_desc_full"),
-            w.getField("role_family"),
-            w.getField("days_old"),
-            w.getField("trust"),
-            w.getField("tech_stack_detected"),
-            rules,
-        )
-        v, names4 = _extend(w, names3, {"raw_score": S.raw_score(parts), "score_reasons": S.score_reasons(parts)})
-        return let(v, lambda v: level5(v, names4))
-
-    def level5(v, names4):
-        raw = v.getField("raw_score")
-        tier = S.quality_tier(raw, v.getField("company_headcount_bucket"), v.getField("remote_class"), rules)
-        u, names5 = _extend(v, names4, {"icp_score": S.capped_score(raw), "quality_tier": tier})
-        return let(u, lambda u: level6(u, names5))
-
-    def level6(u, names5):
-        g = {
-            "url_ok": u.getField("url_c") != "",
-            "not_agency": ~u.getField("is_agency"),
-            "core_role": u.getField("role_family") != R.REJECT,
-            "not_junior": u.getField("seniority") != R.REJECT,
-            "fresh": (u.getField("days_old") <= R.MAX_AGE_DAYS) | (u.getField("trust") >= R.TRUSTED_ATS),
-            "unrestricted": ~u.getField("restricted"),
-            "worldwide": u.getField("remote_class") == R.PROVEN,
-            "headcount_ok": ~u.getField("company_headcount_bucket").isin(*rules.excluded_headcount),
-            "tier_ok": u.getField("quality_tier") != R.TIER_DROP,
-            "trusted": u.getField("trust") >= R.MIN_TRUST,
-        }
-        first = None
-        for name in GATES:
-            cond = ~g[name]
-            first = F.when(cond, F.lit(name)) if first is None else first.when(cond, F.lit(name))
-        g["first_failed"] = first.otherwise(F.lit(""))
-        out, _ = _extend(u, names5, g)
-        return out
-
-    return let(texts, level1)
+    step = step.select(
+        "*",
+        F.lower("company_c").alias("m_company"),
+        F.lower("title_c").alias("m_title"),
+        F.lower("location_c").alias("m_location"),
+        D.posting_age(F.col("posted"), as_of).alias("days_old"),
+        S.headcount_bucket(F.col("company_meta")).alias("company_headcount_bucket"),
+        F.coalesce(F.col("trust_score"), F.lit(0)).alias("trust"),
+    )
+    step = step.select(
+        "*",
+        C.role_family(F.col("m_title"), rules).alias("role_family"),
+        C.seniority(F.col("m_title"), rules).alias("seniority"),
+        C.agency_flag(F.col("m_company"), rules).alias("is_agency"),
+    )
+    return step.select(
+        "*",
+        (F.col("url_c") != "").alias("url_ok"),
+        (~F.col("is_agency")).alias("not_agency"),
+        (F.col("role_family") != R.REJECT).alias("core_role"),
+        (F.col("seniority") != R.REJECT).alias("not_junior"),
+        ((F.col("days_old") <= R.MAX_AGE_DAYS) | (F.col("trust") >= R.TRUSTED_ATS)).alias("fresh"),
+        (~F.col("company_headcount_bucket").isin(*rules.excluded_headcount)).alias("headcount_ok"),
+        (F.col("trust") >= R.MIN_TRUST).alias("trusted"),
+    )
+
+
+def description_fields(df: DataFrame) -> DataFrame:
+    """Cleaned description and its lower-cased prefixes at each budget.
+
+    A budget cuts the raw text before cleaning; when the raw text fits the
+    budget the cleaned full text is reused."""
+    step = df.select("*", T.clean_text(F.col("description")).alias("desc_c"))
+    raw = F.coalesce(F.col("description"), F.lit(""))
+    full = F.col("desc_c")
+    return step.select(
+        "*",
+        F.lower(full).alias("m_desc_full"),
+        T.match_prefix(raw, full, R.TIMEZONE_BUDGET).alias("m_desc_3000"),
+        T.match_prefix(raw, full, R.RESTRICTION_BUDGET).alias("m_desc_3500"),
+        T.match_prefix(raw, full, R.REMOTE_BUDGET).alias("m_desc_4000"),
+        T.match_prefix(raw, full, R.TECH_BUDGET).alias("m_desc_5000"),
+    )
+
+
+def verdicts(df: DataFrame, rules: R.RuleSet = R.DEFAULT_RULES) -> DataFrame:
+    """Restriction, remote class, timezone evidence and technology tags."""
+    step = C.with_restriction(df, rules)
+    step = C.with_remote(step, rules)
+    step = step.select(
+        "*",
+        C.timezone_evidence(F.col("m_desc_3000"), rules).alias("timezone_evidence"),
+        C.tech_tag_array(F.col("m_desc_5000"), rules).alias("tag_array"),
+    )
+    return step.select(
+        "*",
+        C.tech_tags(F.col("tag_array")).alias("tech_stack_detected"),
+        F.size("tag_array").alias("tag_count"),
+        (~F.col("restricted")).alias("unrestricted"),
+        (F.col("remote_class") == R.PROVEN).alias("worldwide"),
+    )
+
+
+def scores(df: DataFrame, rules: R.RuleSet = R.DEFAULT_RULES) -> DataFrame:
+    """Raw and capped score, reasons, tier and the tier gate."""
+    parts = S.score_parts(
+        F.col("remote_class"),
+        F.col("restriction_evidence"),
+        F.col("timezone_evidence"),
+        F.col("company_headcount_bucket"),
+        F.col("company_meta"),
+        F.col("m_desc_full"),
+        F.col("role_family"),
+        F.col("days_old"),
+        F.col("trust"),
+        F.col("tech_stack_detected"),
+        rules,
+    )
+    step = df.select("*", S.raw_score(parts).alias("raw_score"), S.score_reasons(parts).alias("score_reasons"))
+    step = step.select(
+        "*",
+        S.capped_score(F.col("raw_score")).alias("icp_score"),
+        S.quality_tier(F.col("raw_score"), F.col("company_headcount_bucket"), F.col("remote_class"), rules).alias(
+            "quality_tier"
+        ),
+    )
+    return step.withColumn("tier_ok", F.col("quality_tier") != R.TIER_DROP)
+
+
+def first_failed() -> "F.Column":
+    """Name of the first failing gate in evaluation order, '' when all pass."""
+    expr = None
+    for name in GATES:
+        cond = ~F.col(name)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr.otherwise(F.lit(""))
 
 
 def featurize(df: DataFrame, as_of: str = DEFAULT_AS_OF, rules: R.RuleSet = R.DEFAULT_RULES) -> DataFrame:
-    """``df`` plus every feature column (see ``FEATURE_FIELDS``)."""
-    with_f = df.withColumn("__f", feature_struct(as_of, rules))
-    return with_f.select(*df.columns, *[F.col("__f").getField(n).alias(n) for n in FEATURE_FIELDS])
+    """``df`` plus every feature column (see ``FEATURE_FIELDS``); every gate
+    is computed for every row."""
+    step = scores(verdicts(description_fields(short_fields(df, as_of, rules)), rules), rules)
+    step = step.withColumn("first_failed", first_failed())
+    return step.select(*df.columns, *FEATURE_FIELDS)
 
 
 def featurize_passing(df: DataFrame, as_of: str = DEFAULT_AS_OF, rules: R.RuleSet = R.DEFAULT_RULES) -> DataFrame:
-    """Feature rows of the postings passing all ten gates.
-
-    The filter reads a single field of the feature struct, so the pushed-down
-    predicate holds one copy of it."""
-    with_f = df.withColumn("__f", feature_struct(as_of, rules))
-    passing = with_f.where(F.col("__f").getField("first_failed") == "")
-    return passing.select(*df.columns, *[F.col("__f").getField(n).alias(n) for n in FEATURE_FIELDS])
+    """Feature rows of the postings passing all ten gates, cheap gates first."""
+    short = short_fields(df, as_of, rules)
+    cheap = F.lit(True)
+    for g in CHEAP_GATES:
+        cheap = cheap & F.col(g)
+    step = verdicts(description_fields(short.where(cheap)), rules)
+    step = scores(step.where(F.col("unrestricted") & F.col("worldwide")), rules).where(F.col("tier_ok"))
+    step = step.withColumn("first_failed", F.lit(""))
+    return step.select(*df.columns, *FEATURE_FIELDS)
 
 
 def lead_projection(d: DataFrame, suffixes: DataFrame, keep: tuple = ()) -> DataFrame:
