@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("feed_sources", "feed_payloads", "job_postings", "domain_suffixes")
 
@@ -46,3 +47,24 @@ def distinct_postings(postings: DataFrame, *columns: str) -> DataFrame:
     row per partition."""
     cols = list(dict.fromkeys(("item_seq",) + columns)) if columns else postings.columns
     return postings.select(*cols).dropDuplicates(["item_seq"])
+
+
+# Catalog tables hold one row per configured source.  They are broadcast to
+# the posting scans only while a count proves them under this many rows;
+# beyond it the join shuffles like any other.
+BROADCAST_ROWS = 1_000_000
+
+
+def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven at most ``max_rows``."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def catalog_facts(sources: DataFrame) -> DataFrame:
+    """Per source_seq the facts stamped on its postings: name, label (else type), trust (else 0)."""
+    return sources.select(
+        "source_seq",
+        "name",
+        F.coalesce(F.col("source_type_label"), F.col("type")).alias("label"),
+        F.coalesce(F.col("trust_score"), F.lit(0)).alias("trust"),
+    )
