@@ -65,6 +65,6 @@ def local_day_text(s: Column) -> Column:
     iso = F.regexp_extract(t, r"^(\d{4}-\d{2}-\d{2})", 1)
     rfc = F.regexp_extract(F.regexp_replace(t, _WEEKDAY, ""), r"^(\d{1,2} [A-Za-z]{3} \d{4})", 1)
     return F.coalesce(
-        F.when(iso != "", F.try_to_date(iso, F.lit("yyyy-MM-dd"))),
-        F.when(rfc != "", F.try_to_date(rfc, F.lit("d MMM yyyy"))),
+        F.when(iso != "", F.call_function("try_to_date", iso, F.lit("yyyy-MM-dd"))),
+        F.when(rfc != "", F.call_function("try_to_date", rfc, F.lit("d MMM yyyy"))),
     )
