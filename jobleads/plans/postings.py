@@ -354,3 +354,30 @@ def approx_top_title_keys(spark: SparkSession, folder: str, k: int = 20) -> Data
     p = _one_per_item(_postings(spark, folder), T.title_key(F.coalesce(F.col("title"), F.lit(""))).alias("title_key"))
     counts = p.groupBy("title_key").agg(F.count(F.lit(1)).cast("double").alias("count_est"))
     return counts.orderBy(F.col("count_est").desc(), F.col("title_key")).limit(k)
+
+
+# --- reference SQL (DuckDB over the landed tables as views) -------------------------------
+
+REPLAY_COPIES_SQL = """
+SELECT item_seq, any_value(source_seq) AS source_seq, any_value(request_seq) AS request_seq,
+       any_value(run_date) AS run_date, any_value(landed_at) AS landed_at, any_value(url) AS url,
+       any_value(title) AS title, count(*) AS copies
+FROM job_postings GROUP BY item_seq
+"""
+
+LATE_LANDINGS_SQL = """
+WITH p AS (SELECT DISTINCT item_seq, run_date, landed_at FROM job_postings),
+l AS (SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) > run_date AS is_late FROM p)
+SELECT run_date, count(*) AS postings, count(*) FILTER (WHERE is_late) AS late,
+       max(CASE WHEN is_late THEN CAST(floor((epoch_us(landed_at) - epoch_us(CAST(run_date AS TIMESTAMP)))
+           / 3600000000.0) AS BIGINT) END) AS max_delay_hours
+FROM l GROUP BY run_date
+"""
+
+POSTING_AGE_SQL = """
+SELECT DISTINCT item_seq,
+       CASE WHEN posted IS NULL THEN 999
+            ELSE greatest(0, CAST(floor((epoch_us(TIMESTAMPTZ '2024-01-31 00:00:00+00') - epoch_us(posted))
+                 / 86400000000.0) AS INTEGER)) END AS days_old
+FROM job_postings
+"""
