@@ -24,7 +24,6 @@ LIST_REQUESTS = {
     "himalayas_api": ("queries", "engineer", 100),
 }
 DEFAULT_PAGES = 5
-POSTING_COLUMNS = ("company", "title", "location", "url", "posted", "description", "job_type", "ats_job_id")
 
 
 def enabled(sources: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from jobleads import rules as R
 from jobleads.functions import dates as D
-from jobleads.functions import evidence as E
 from jobleads.functions import text as T
 from jobleads.operators import classify as C
 from jobleads.operators import identity as I

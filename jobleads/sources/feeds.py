@@ -33,7 +33,6 @@ ITEM_PATHS = {
     "remoteok_api": "$",
     "lever": "$",
 }
-ROOT_ARRAY_TYPES = ("remoteok_api", "lever")
 
 RSS_SCHEMA = (
     "_malformed string, "
@@ -45,7 +44,6 @@ CANONICAL_COLUMNS = (
     "source_seq", "request_seq", "item_pos", "run_date", "source", "source_type", "trust_score",
     "company", "title", "location", "url", "posted", "posted_day", "description", "job_type", "ats_job_id",
 )
-RAW_COLUMNS = ("company", "title", "location", "url", "posted", "description", "job_type", "ats_job_id")
 
 
 # --- responses ---------------------------------------------------------------------

@@ -5,7 +5,6 @@ All bodies, names and hosts below are invented for the test."""
 import json
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
 
 from jobleads.plans import ingest as IG
 from jobleads.sources import feeds as FD
