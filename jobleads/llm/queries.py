@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobleads.llm import byte_bpe, neighbours, packing, pseudonyms, token_counts, url_filter
+from jobleads.functions.stage import pin
+from jobleads.llm import (
+    byte_bpe,
+    decontaminate,
+    neighbours,
+    packing,
+    pseudonyms,
+    quality,
+    secret_scan,
+    set_join,
+    token_counts,
+    url_filter,
+)
 from jobleads.sources.tables import read_table
 
 # Only links pseudonyms within a run of these queries; a service passes its own secret.
@@ -43,6 +55,18 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents (id, good): good ones have quality and are not toxic."""
+    return read_table(spark, folder, "labels").select(
+        F.col("doc_id").alias("id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that importance resampling keeps, with their weights and draws."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality.draw(docs, quality.fit(docs, good_documents(spark, folder)))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as training sequences of 2,048 tokens."""
     ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
@@ -55,6 +79,30 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
         "n_chars", F.length("text"))
 
 
+def scanned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per rule, all spans, and a digest of what the rules found."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    network = secret_scan.train(docs.where("text is not null").select("text"))
+    found = pin(secret_scan.scan(docs, network).select("doc_id", "findings"), "findings")
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    spans = lambda array: f"array_join(transform({array}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(F.expr(spans("filter(findings, f -> f.kind <> 'model')")), 256).alias("base_sha256"),
+        F.expr(spans("findings")).alias("spans"),
+    )
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of documents that share at least 85 % of their four-word shingles."""
+    return set_join.link_documents(read_table(spark, folder, "documents"))
+
+
+def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how similar the passage is."""
+    return decontaminate.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page by its address."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
