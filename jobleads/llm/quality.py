@@ -65,7 +65,10 @@ class Buckets(dict):
         return bucket
 
     def of(self, text: str) -> np.ndarray:
-        return np.array(list(map(self.__getitem__, WORDS.findall(text.lower()))), np.int64)
+        """Buckets of all words; a word that only repeats the one before it goes to a bucket of its own kind."""
+        found = np.array(list(map(self.__getitem__, WORDS.findall(text.lower()))), np.int64)
+        found[1:][found[1:] == found[:-1]] = self["\0"]
+        return found
 
 
 def _labelled_sample(labelled: DataFrame, settings: ResamplingSettings) -> DataFrame:
