@@ -22,6 +22,7 @@ Ids travel as little-endian unsigned 32-bit integers in one binary value.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -37,6 +38,23 @@ from pyspark.sql import functions as F
 # How the public 50k byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Texts below this code point are split by the faster standard library, with its classes spelt out.
+WIDE = re.compile("[^\x00-\u024f]")
+
+
+@lru_cache(maxsize=1)
+def _splitters() -> tuple[regex.Pattern, re.Pattern]:
+    """The split pattern for any text and for texts below U+0250."""
+    space = r"\p{White_Space}"  # the standard libraries' own \s also takes control characters
+    general = SPLIT_PATTERN.replace(r"[^\s", "[^" + space).replace(r"\S", f"[^{space}]").replace(r"\s", space)
+    letter, number, blank = (
+        "".join(re.escape(chr(c)) for c in range(0x250) if regex.match(kind, chr(c))) for kind in (r"\p{L}", r"\p{N}", space))
+    narrow = (
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{blank}{letter}{number}]+"
+        f"|[{blank}]+(?![^{blank}])|[{blank}]+"
+    )
+    return regex.compile(general), re.compile(narrow)
+
 
 @dataclass(frozen=True)
 class ChunkSettings:
@@ -44,7 +62,7 @@ class ChunkSettings:
 
     chunk: int = 32_768
     overlap: int = 256
-    remembered: int = 300_000
+    remembered: int = 600_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -61,11 +79,10 @@ def _parse_ranks(content: bytes) -> dict[bytes, int]:
 class Encoder(dict):
     """Maps a pre-token to its ids as bytes and remembers it, within a bound."""
 
-    def __init__(self, ranks: dict[bytes, int], remembered: int, pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], remembered: int):
         super().__init__()
         self.remembered = remembered
-        self.split = regex.compile(pattern)
-        self.merge = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.merge = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.remembered:
@@ -73,12 +90,22 @@ class Encoder(dict):
         ids = self[piece] = np.array(self.merge.encode_ordinary(piece), "<u4").tobytes()
         return ids
 
+    @staticmethod
+    def splitter(text: str) -> re.Pattern | regex.Pattern:
+        return _splitters()[text.isascii() or not WIDE.search(text)]
+
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split.findall(text)))
+        return b"".join(map(self.__getitem__, self.splitter(text).findall(text)))
 
     def cuts(self, text: str) -> np.ndarray:
         """Where each pre-token of ``text`` ends."""
-        return np.fromiter((m.end() for m in self.split.finditer(text)), np.int64)
+        return np.fromiter((m.end() for m in self.splitter(text).finditer(text)), np.int64)
+
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes, remembered: int) -> Encoder:
+    """One encoder for all tasks of a worker process, so that they share what it remembers."""
+    return Encoder(_parse_ranks(ranks), remembered)
 
 
 def stitch(starts: list[int], chunks: list[str], cuts: list[np.ndarray], encoder: Encoder) -> bytes:
@@ -126,7 +153,7 @@ def encode(
     )
     id_type = source.schema["id"].dataType.simpleString()
     is_long = F.length("text") > settings.chunk + settings.overlap
-    encoder = lambda: Encoder(_parse_ranks(content.value), settings.remembered)
+    encoder = lambda: _encoder(content.value, settings.remembered)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder()

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
@@ -54,7 +55,7 @@ class PieceCounter(dict):
 
     A key that starts with a line feed continues a word, so it has no mark."""
 
-    def __init__(self, vocabulary: Sequence[tuple[str, float]], remembered: int = 400_000):
+    def __init__(self, vocabulary: Sequence[tuple[str, float]], remembered: int = 800_000):
         super().__init__()
         self.remembered = remembered
         self.pieces = ahocorasick.Automaton()
@@ -74,26 +75,25 @@ class PieceCounter(dict):
 
     def best_split(self, word: str) -> int:
         """Pieces of the best-scoring split of ``word``."""
-        size, single, unknown = len(word), self.single, self.unknown
+        size = len(word)
         best, count = [0.0] + [-math.inf] * size, [0] * (size + 1)
-        at = 0  # characters before this one are complete
-
-        def close(upto: int) -> None:
-            # A lone unknown character starts last of all that end with it, so it is tried last.
-            for i in range(at, upto):
-                if word[i] not in single and best[i] + unknown > best[i + 1]:
-                    best[i + 1], count[i + 1] = best[i] + unknown, count[i] + len(word[i].encode())
-
+        strange = [i for i, c in enumerate(word) if c not in self.single]
         for end, (length, score) in self.pieces.iter(word):
-            if end > at:
-                close(end)
-                at = end
-            start = end + 1 - length
-            if best[start] + score > best[end + 1]:
-                best[end + 1], count[end + 1] = best[start] + score, count[start] + 1
-        close(size)
+            # A lone unknown character starts last of all that end with it, so it is tried after them.
+            while strange and strange[0] < end:
+                self._step(word, strange.pop(0), best, count)
+            start, end = end + 1 - length, end + 1
+            score += best[start]
+            if score > best[end]:
+                best[end], count[end] = score, count[start] + 1
+        for i in strange:
+            self._step(word, i, best, count)
         return count[size]
 
+    def _step(self, word: str, i: int, best: list[float], count: list[int]) -> None:
+        if best[i] + self.unknown > best[i + 1]:
+            best[i + 1], count[i + 1] = best[i] + self.unknown, count[i] + len(word[i].encode())
+
     def count(self, text: str) -> int:
         if not text:
             return 0
@@ -105,6 +105,12 @@ class PieceCounter(dict):
         return sum(map(self.__getitem__, text.split(" ")))
 
 
+@lru_cache(maxsize=1)
+def _counter(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounter:
+    """One counter for all tasks of a worker process, so that they share what it remembers."""
+    return PieceCounter(vocabulary)
+
+
 def count_tokens(
     docs: DataFrame, vocabulary: Sequence[tuple[str, float]], text_column: str = "text", count_column: str = "n_tokens"
 ) -> DataFrame:
@@ -112,11 +118,11 @@ def count_tokens(
 
     Null and empty texts have 0 tokens.  A column named ``count_column`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(list(vocabulary))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = PieceCounter(shared.value)
+        counter = _counter(shared.value)
         for batch in batches:
             yield pd.Series([counter.count(text) for text in batch], dtype="int64")
 

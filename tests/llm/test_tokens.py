@@ -16,6 +16,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [
     None, "", " ", "a", "\n", "  two  spaces ", "It's we'll don'ts 'tis", "ünïcödé 漢字 🙂🙂 é", "1234 5,678.90!!  \t\n\n x",
     " lead", "▁marked ▁ text", "<|endoftext|>", "line\nline\r\nline", "aaaa" * 400, " " * 700 + "x", "1 2 3 " * 300,
+    "a\x1cb\x85c \x1f d\xa0\xa0e \u2003f", "½²x ªº ßſ ǅ Ƿ 5½", "ɐ ɐ漢½ \x1c\x1c",
 ]
 
 
