@@ -60,9 +60,9 @@ def _splitters() -> tuple[regex.Pattern, re.Pattern]:
 class ChunkSettings:
     """``chunk`` and ``overlap`` are in characters; ``remembered`` bounds the pre-tokens a task keeps."""
 
-    chunk: int = 32_768
+    chunk: int = 65_536
     overlap: int = 256
-    remembered: int = 600_000
+    remembered: int = 300_000
 
 
 def read_ranks(path: str) -> bytes:
