@@ -41,21 +41,29 @@ def epoch_to_timestamp(value: Column) -> Column:
     return F.when(ok, F.timestamp_micros(F.round(micros).cast("long")))
 
 
+def utc_day(instant: Column) -> Column:
+    """Calendar day of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 _WEEKDAY = r"^\s*[A-Za-z]{3,9}\.?,?\s+"
 
 
 def parse_date_text(s: Column) -> Column:
     """Parse ISO 8601 (with or without zone), 'YYYY-MM-DD HH:MM:SS' and
-    RFC 822 dates; no zone means UTC (the session zone); else null."""
+    RFC 822 dates; no zone means UTC; anything else gives null."""
     t = F.trim(s)
     rfc = F.regexp_replace(t, _WEEKDAY, "")
+    is_iso = t.rlike(r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{1,2}:\d{2}.*)?$")
+    has_zone = t.rlike(r"[T ]\d{1,2}:\d{2}.*(?:[A-Za-z]|[+-]\d{1,2}(?::?\d{2})?)$")
+    iso = F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00Z"))).when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.coalesce(
-        F.try_to_timestamp(t),
+        F.when(is_iso, F.try_to_timestamp(iso)),
         F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm:ss Z")),
         F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm:ss z")),
         F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm Z")),
         F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm z")),
-        F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm:ss")),
+        F.try_to_timestamp(F.concat(rfc, F.lit(" +0000")), F.lit("d MMM yyyy HH:mm:ss Z")),
     )
 
 

@@ -93,18 +93,6 @@ def evidence_at(text: Column, patterns, pos: Column, max_chars: int = 120) -> Co
     return F.substring(F.coalesce(found, F.lit("")), 1, max_chars)
 
 
-def with_first_evidence(df, text_col: str, patterns, evidence_col: str, pos_col: str | None = None, max_chars: int = 120):
-    """Add the text matched by the first pattern in list order (cut to
-    ``max_chars``, '' if none) and optionally its 1-based position.
-
-    The position is computed in its own projection so the evidence lookup
-    refers to it instead of repeating the search."""
-    pos_name = pos_col or f"__{evidence_col}_pos"
-    step = df.withColumn(pos_name, first_pattern_pos(F.col(text_col), patterns))
-    step = step.withColumn(evidence_col, evidence_at(F.col(text_col), patterns, F.col(pos_name), max_chars))
-    return step if pos_col else step.drop(pos_name)
-
-
 def first_word_pos(text: Column, words) -> Column:
     """1-based position of the first listed word found as a whole word; null if none."""
     return first_pattern_pos(text, [literal_word(w) for w in words])

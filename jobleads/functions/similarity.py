@@ -58,23 +58,6 @@ def lcs_length(a: str, b: str) -> Column:
     return F.expr(lcs_length_sql(f"`{a}`", f"`{b}`"))
 
 
-def similar_condition(a: Column, b: Column, lcs: Column) -> Column:
-    """True when the insert/delete ratio of ``a`` and ``b`` is at least 92.
-
-    ``lcs`` is evaluated only for pairs the Levenshtein bounds leave open."""
-    la, lb = F.length(a), F.length(b)
-    n = la + lb
-    lev = F.levenshtein(a, b)
-    d = n - lcs * 2
-    return (
-        F.when(n == 0, F.lit(True))
-        .when(F.abs(la - lb) * 25 > n * 2, F.lit(False))
-        .when(lev * 25 > n * 2, F.lit(False))
-        .when(lev * 25 <= n, F.lit(True))
-        .otherwise(d * 25 <= n * 2)
-    )
-
-
 def similarity_score(lcs: Column, a: Column, b: Column) -> Column:
     """``200 * LCS / (len a + len b)`` rounded to two decimals (100 for two empty strings)."""
     n = F.length(a) + F.length(b)

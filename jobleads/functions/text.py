@@ -1,11 +1,12 @@
 """Text cleaning and normalised keys as Spark Column expressions.
 
-All functions take and return ``Column`` objects and stay inside Spark's
-built-in functions, so they run in whole-stage generated code.
+All functions take and return ``Column`` objects made of Spark's built-in functions.
 """
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,30 +20,50 @@ _MARKUP = (
     r"|<style\b.*?</style\s*>"
     r"|<![^>]*>"
     r"|<\?[^>]*>"
-    r"|</?[a-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    # Possessive repeats: a tag that is never closed costs one pass and no stack.
+    r"|</?[a-z][^>\"']*+(?:\"[^\"]*+\"[^>\"']*+|'[^']*+'[^>\"']*+)*+>"
 )
 _CDATA = r"(?s)<!\[CDATA\[(.*?)\]\]>"
 # Python's notion of whitespace: Unicode White_Space plus the four separators.
 _WHITESPACE = r"(?U)[\s\x1c-\x1f]+"
 
 
+# Entities that HTML also accepts without their semicolon, and numeric ones.
+_UNCLOSED = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|" + "|".join(n for n in html5 if not n.endswith(";")) + r")(?![0-9A-Za-z;])"
+# Numbers 128 to 159 name Windows-1252 characters, not the control characters they would be.
+_CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
+_WINDOWS = "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in range(0x80, 0xA0))
+# Names that HTML 5 added for plain signs found in postings.
+_SIGNS = (
+    "apos", "ast", "bsol", "check", "checkmark", "colon", "comma", "commat", "cross", "dash", "dollar", "equals", "excl",
+    "hyphen", "lbrack", "lowbar", "lpar", "NewLine", "num", "percnt", "period", "phone", "plus", "quest", "rbrack", "rpar",
+    "semi", "sol", "star", "starf", "Tab", "verbar",
+)
+
+
 def collapse_whitespace(c: Column) -> Column:
     """Turn every whitespace run into one space and trim the ends."""
     return F.trim(F.regexp_replace(c, _WHITESPACE, " "))
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode HTML entities with the commons-text codec shipped with Spark.
-
-    That codec knows the HTML 4 names, which lack ``&apos;``; it is decoded
-    first.  The codec returns its input for text without entities and never
-    fails on a non-null string."""
-    return F.call_function(
-        "try_reflect",
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(c, F.lit("&apos;"), F.lit("'")),
+    """Decode HTML entities: the names of HTML 4 and common ones of HTML 5, and
+    numbers, with or without the closing semicolon where HTML allows that.
+
+    The codec shipped with Spark does most of it; it returns text without
+    entities as it is and never fails on a non-null string."""
+    closed = F.regexp_replace(c, _UNCLOSED, "&$1;")
+    table = lambda values: F.split(F.lit("\0".join(values)), "\0")
+    signs = F.map_from_arrays(table(f"&{n};" for n in _SIGNS), table(html5[f"{n};"] for n in _SIGNS))
+    named = F.aggregate(
+        F.array_distinct(F.regexp_extract_all(closed, F.lit("&(?:" + "|".join(_SIGNS) + ");"), F.lit(0))),
+        closed,
+        lambda text, name: F.replace(text, name, signs[name]),
+    )
+    decoded = F.call_function(
+        "try_reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), named
     )
+    return F.when(F.contains(c, F.lit("&")), F.translate(decoded, _CONTROLS, _WINDOWS)).otherwise(c)
 
 
 def strip_markup(c: Column) -> Column:

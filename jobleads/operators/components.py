@@ -31,9 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if sign == seen or not sign[0]:
             return links.select("node", F.col("to").alias("component"))
         seen = sign
-        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        turned = F.inline(F.array(F.struct("node", "to"), F.struct(F.col("to").alias("node"), F.col("node").alias("to"))))
+        both = links.select(turned)
         least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("low"))
         larger = both.where("to > node").join(least, "node").select(F.col("to").alias("node"), F.col("low").alias("to")).distinct()
         least = larger.groupBy("node").agg(F.min("to").alias("low"))
-        smaller = larger.join(least, "node").where("to <> low").select(F.col("to").alias("node"), F.col("low").alias("to"))
-        links = cut_lineage(smaller.unionByName(least.select("node", F.col("low").alias("to"))).distinct())
+        handed = F.inline(F.array(F.struct(F.col("to").alias("node"), F.col("low").alias("to")), F.struct("node", F.col("low").alias("to"))))
+        links = cut_lineage(larger.join(least, "node").select(handed).where("node <> to").distinct())

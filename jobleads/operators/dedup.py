@@ -39,21 +39,26 @@ def priority(arrival: tuple = ARRIVAL) -> Column:
 def similar_title_pairs(groups: DataFrame) -> DataFrame:
     """Pairs of distinct title keys a < b in the same block with similarity >= 92.
 
-    Candidates are joined on the block and an exact partner length: a title of
-    length L can only match lengths within L * 23/27 .. L * 27/23, so each
-    title probes those few lengths instead of its whole block."""
+    Two titles of n characters together may differ by 2n/25 insertions and
+    deletions at most.  Cut the longer one into one part more than that, and some
+    part stands unchanged in the shorter one, moved by no more places than there
+    are changes.  Titles are joined on such parts, so a large block is not
+    compared all with all."""
     g = groups.select(*GROUP).distinct().withColumn("len", F.length("title_key"))
-    probes = g.select(
-        *BLOCK,
-        F.col("title_key").alias("title_a"),
-        F.col("len").alias("len_a"),
-        F.explode(F.sequence(F.col("len"), F.floor(F.col("len") * 27 / 23).cast("int"))).alias("len"),
-    )
-    build = g.select(*BLOCK, F.col("title_key").alias("title_b"), "len")
-    cand = probes.join(build, [*BLOCK, "len"]).where(
-        (F.col("len_a") < F.col("len")) | (F.col("title_a") < F.col("title_b"))
-    )
-    cand = cand.where(F.col("title_a") != F.col("title_b"))
+    lengths = {"shorter": "sequence(cast(ceil(len * 23 / 27) as int), len)", "longer": "sequence(len, cast(floor(len * 27 / 23) as int))"}
+    parts = "explode(sequence(0, changes)) as part"
+    begin, end = "cast(part * len_b div (changes + 1) as int)", "cast((part + 1) * len_b div (changes + 1) as int)"
+    with_changes = lambda df: df.withColumn("changes", F.expr("cast((len_a + len_b) * 2 div 25 as int)")).where("changes > 0")
+    long = with_changes(g.select(*BLOCK, F.col("title_key").alias("title_b"), F.col("len").alias("len_b"), F.expr(f"explode({lengths['shorter']}) as len_a")))
+    long = long.selectExpr(*BLOCK, "title_b", "len_a", "len_b", "changes", parts).selectExpr(
+        *BLOCK, "title_b", "len_a", "len_b", "part", f"substring(title_b, {begin} + 1, {end} - {begin}) as text")
+    short = with_changes(g.select(*BLOCK, F.col("title_key").alias("title_a"), F.col("len").alias("len_a"), F.expr(f"explode({lengths['longer']}) as len_b")))
+    short = short.selectExpr(*BLOCK, "title_a", "len_a", "len_b", "changes", parts).selectExpr(
+        "*", "explode(sequence(-changes, changes)) as moved").where(f"{begin} + moved >= 0 and {end} + moved <= len_a")
+    short = short.selectExpr(*BLOCK, "title_a", "len_a", "len_b", "part", f"substring(title_a, {begin} + moved + 1, {end} - {begin}) as text")
+    cand = short.join(long, [*BLOCK, "len_a", "len_b", "part", "text"]).where(
+        (F.col("len_a") < F.col("len_b")) | (F.col("title_a") < F.col("title_b")))
+    cand = cand.where("title_a <> title_b").select(*BLOCK, "title_a", "title_b", "len_a", F.col("len_b").alias("len")).distinct()
     n = F.col("len_a") + F.col("len")
     # Levenshtein bound: pairs whose distance already exceeds 2n/25 cannot match.
     lev = F.levenshtein(F.col("title_a"), F.col("title_b"))

@@ -7,56 +7,25 @@ from pyspark.sql import functions as F
 
 from jobleads.functions import text as T
 
-# The suffix list is a fixed reference table; it is broadcast only while it
-# stays under this many rows, else joined by shuffle.
-SUFFIX_BROADCAST_ROWS = 200_000
-
-
-def _small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when its row count is proven below ``max_rows``."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def host_domains(hosts: DataFrame, suffixes: DataFrame, host_col: str = "host") -> DataFrame:
-    """(host, domain) for distinct hosts: the label before the longest listed
-    suffix that equals the host's last labels, a dot, and that suffix; '' when
-    the host is empty, unlisted, or itself a bare suffix."""
-    h = hosts.select(F.col(host_col).alias("host")).where(F.col("host").isNotNull()).distinct()
-    labels = F.split(F.col("host"), r"\.")
-    cand = (
-        h.select("host", F.posexplode(labels).alias("i", "label"))
-        .withColumn("labels", F.split(F.col("host"), r"\."))
-        .withColumn("candidate", F.array_join(F.slice("labels", F.col("i") + 1, F.size("labels")), "."))
-    )
-    suf = _small_side(
-        suffixes.select(F.lower(F.col("suffix")).alias("candidate")).distinct(), SUFFIX_BROADCAST_ROWS
-    )
-    best = (
-        cand.join(suf, "candidate")
-        .groupBy("host")
-        .agg(F.min_by(F.struct("i", "candidate", "labels"), F.col("i")).alias("m"))
-        .select(
-            "host",
-            F.when(
-                F.col("m.i") > 0,
-                F.concat(F.element_at(F.col("m.labels"), F.col("m.i")), F.lit("."), F.col("m.candidate")),
-            )
-            .otherwise(F.lit(""))
-            .alias("domain"),
-        )
-    )
-    return h.join(best, "host", "left").select("host", F.coalesce("domain", F.lit("")).alias("domain"))
+LONGEST_SUFFIX = 3  # labels
 
 
-def attach_registered_domain(df: DataFrame, url_col: str, out_col: str, suffixes: DataFrame) -> DataFrame:
-    """Add the registered domain of ``url_col``, resolved once per distinct host."""
-    with_host = df.withColumn("__host", T.url_host(F.col(url_col)))
-    domains = host_domains(with_host.select("__host"), suffixes, "__host").withColumnRenamed("host", "__host")
-    return (
-        with_host.join(domains, "__host", "left")
-        .withColumn(out_col, F.coalesce(F.col("domain"), F.lit("")))
-        .drop("__host", "domain")
-    )
+def with_domain(df: DataFrame, host_col: str, out_col: str, suffixes: DataFrame) -> DataFrame:
+    """``df`` with the registered domain of a host: the label before the longest
+    listed suffix, a dot and the suffix; '' when the host is empty, unlisted or a bare suffix.
+
+    The host's last one, two and three labels are looked up in the suffix list,
+    which Spark broadcasts while it is small."""
+    host = F.col(host_col)
+    listed = suffixes.select(F.lower("suffix").alias("__suffix")).distinct()
+    domain, found = F.lit(""), []
+    for n in range(1, LONGEST_SUFFIX + 1):
+        hit = f"__suffix_{n}"
+        found.append(hit)
+        df = df.join(listed.withColumnRenamed("__suffix", hit), F.substring_index(host, ".", -n) == F.col(hit), "left")
+        longer = F.size(F.split(host, r"\.")) > n
+        domain = F.when(F.col(hit).isNotNull(), F.when(longer, F.substring_index(host, ".", -n - 1)).otherwise("")).otherwise(domain)
+    return df.withColumn(out_col, domain).drop(*found)
 
 
 def nonempty(c: Column) -> Column:
@@ -108,8 +77,7 @@ def company_identity(df: DataFrame, suffixes: DataFrame, meta_col: str = "compan
     Domain: the metadata domain as given, else the registered domain of the
     metadata website, else that of the posting URL (``url_c``), else the
     company key (of ``company_c``) without spaces.  Website: the metadata
-    website, else 'https://' plus a dotted domain, else ''.  Both URL columns
-    are resolved through one lookup of their distinct hosts."""
+    website, else 'https://' plus a dotted domain, else ''."""
     meta = F.col(meta_col)
     step = df.select(
         "*",
@@ -117,11 +85,7 @@ def company_identity(df: DataFrame, suffixes: DataFrame, meta_col: str = "compan
         T.url_host(F.coalesce(meta.getField("company_website"), F.lit(""))).alias("__web_host"),
         T.url_host(F.col("url_c")).alias("__url_host"),
     )
-    hosts = step.select(F.col("__web_host").alias("host")).unionByName(step.select(F.col("__url_host").alias("host")))
-    domains = host_domains(hosts, suffixes)
-    web = domains.select(F.col("host").alias("__web_host"), F.col("domain").alias("__web_domain"))
-    url = domains.select(F.col("host").alias("__url_host"), F.col("domain").alias("__url_domain"))
-    step = step.join(web, "__web_host", "left").join(url, "__url_host", "left")
+    step = with_domain(with_domain(step, "__web_host", "__web_domain", suffixes), "__url_host", "__url_domain", suffixes)
     domain = F.coalesce(
         nonempty(meta.getField("company_domain")),
         nonempty(F.col("__web_domain")),

@@ -31,7 +31,7 @@ def ordered_rank(df: DataFrame, order: list, rank_col: str, partitions: int | No
     )
     ranked = with_id.join(F.broadcast(offsets), pid == F.col("__pid"))
     local = F.col(_ID) - F.shiftleft(F.col("__pid"), 33)
-    return ranked.withColumn(rank_col, (F.col("__offset") + local + 1).cast("int")).drop(_ID, "__pid", "__offset")
+    return ranked.withColumn(rank_col, (F.col("__offset") + local + 1).cast("long")).drop(_ID, "__pid", "__offset")
 
 
 def final_order(arrival=("source_seq", "request_seq", "item_seq")) -> list:

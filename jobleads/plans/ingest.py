@@ -5,6 +5,9 @@ Every public function takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from jobleads.functions import text as T
 from jobleads.operators import qualify as Q
 from jobleads.operators import rank as RK
 from jobleads.sources import feeds as FD
+from jobleads.session import output_folder
 from jobleads.sources import tables as TB
 
 AS_OF = Q.DEFAULT_AS_OF
@@ -89,7 +93,7 @@ def payload_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     cols = ("source_seq", "company_name", "board", "title_format", "default_company", "default_location")
-    return TB.small(TB.feed_sources(spark, folder).select(*cols))
+    return TB.feed_sources(spark, folder).select(*cols)
 
 
 def raw_postings_from(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -154,28 +158,34 @@ def ingest_from(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     """Canonical postings of the enabled sources' responses."""
     on = enabled(sources)
     p = FD.parsed(payloads.join(on.select("source_seq"), "source_seq", "left_semi"))
-    cat = TB.small(on.select("source_seq", "company_name", "board", "title_format", "default_company", "default_location"))
+    cat = on.select("source_seq", "company_name", "board", "title_format", "default_company", "default_location")
     raw = raw_postings_from(p, cat)
-    return FD.canonical(raw, TB.small(TB.catalog_facts(on)))
-
+    return FD.canonical(raw, TB.catalog_facts(on))
 
-def payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Canonical postings from every usable response of the enabled catalog."""
-    return ingest_from(TB.feed_payloads(spark, folder), TB.feed_sources(spark, folder)).select(*FD.CANONICAL_COLUMNS)
 
+def write_ingest(payloads: DataFrame, sources: DataFrame, folder: str) -> tuple[str, str]:
+    """Write canonical postings and quarantined responses, each by run date, as a new version under ``folder``.
 
-def write_postings(postings: DataFrame, path: str) -> None:
-    """Write canonical postings partitioned by run date; a rerun replaces
-    only the run dates it carries."""
-    postings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+    Returns both paths.  A version holds all run dates of ``payloads`` and stands
+    in for every earlier one, so a rerun leaves no duplicates and no postings of a
+    date that now yields none.  Versions sort by the time they were begun; nothing is deleted."""
+    version = f"{folder.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    kept, aside = f"{version}/postings", f"{version}/quarantine"
+    ingest_from(payloads, sources).select(*FD.CANONICAL_COLUMNS).write.partitionBy("run_date").parquet(kept)
+    on = enabled(sources).select("source_seq")
+    bad = FD.parsed(payloads.join(on, "source_seq", "left_semi")).where(~F.col("usable"))
+    bad.select("source_seq", "request_seq", "run_date", "attempt", "status", "reason", "body").write.partitionBy("run_date").parquet(aside)
+    return kept, aside
 
 
-def write_quarantine(spark: SparkSession, folder: str, path: str) -> None:
-    """Set aside the responses that yield nothing, with their reason."""
-    scan = FD.parsed(TB.feed_payloads(spark, folder)).where(~F.col("usable"))
-    scan.select("source_seq", "request_seq", "run_date", "attempt", "status", "reason", "body").write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+def payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every response of the enabled catalog and return the postings written."""
+    out = f"{output_folder(spark)}/ingest"
+    kept, _ = write_ingest(TB.feed_payloads(spark, folder), TB.feed_sources(spark, folder), out)
+    schema = "source_seq long, request_seq long, item_pos int, run_date date, source string, source_type string, trust_score int, " \
+        "company string, title string, location string, url string, posted timestamp, posted_day date, description string, " \
+        "job_type string, ats_job_id string"
+    return spark.read.schema(schema).parquet(kept).select(*FD.CANONICAL_COLUMNS)
 
 
 def _location_value(t: str, j: F.Column):
@@ -286,7 +296,7 @@ def qualified_counts(postings: DataFrame, sources: DataFrame, suffixes: DataFram
     """Per source_seq, how many canonical postings pass all gates (before dedup).
 
     Postings get their source's company facts by source, never by name."""
-    meta = TB.small(I.merged_meta_struct(sources))
+    meta = I.merged_meta_struct(sources)
     with_meta = postings.join(meta, "source_seq", "left")
     passing = Q.featurize_passing(with_meta, as_of)
     return passing.groupBy("source_seq").agg(F.count(F.lit(1)).alias("qualified"))

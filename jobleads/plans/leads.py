@@ -12,6 +12,7 @@ from jobleads import rules as R
 from jobleads.operators import dedup as DD
 from jobleads.operators import qualify as Q
 from jobleads.operators import rank as RK
+from jobleads.operators.components import connected_components
 from jobleads.session import cut_lineage
 from jobleads.sources import tables as TB
 
@@ -88,7 +89,7 @@ def dedup_greedy(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFr
 def ranked_from(kept: DataFrame) -> DataFrame:
     """Kept leads in final order with lead_rank and all input columns."""
     r = RK.ordered_rank(kept, RK.final_order(ARRIVAL), "lead_rank")
-    return r.select("lead_rank", *[c for c in r.columns if c != "lead_rank"])
+    return r.select(F.col("lead_rank").cast("int").alias("lead_rank"), *[c for c in r.columns if c != "lead_rank"])
 
 
 def ranked_all(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
@@ -101,39 +102,15 @@ def ranked_leads(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFr
     return ranked_all(spark, folder, as_of).select("lead_rank", *Q.LEAD_COLUMNS)
 
 
-def title_clusters(spark: SparkSession, folder: str, as_of: str = AS_OF, max_rounds: int = 10_000) -> DataFrame:
-    """Connected groups of similar title keys within each block.
-
-    Labels start as the title key itself and repeatedly take the smallest
-    label among a title's neighbours until none changes; the final label is
-    the smallest key of the component."""
+def title_clusters(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """Connected groups of similar title keys within each block, named by their smallest key."""
     q = cut_lineage(qualified(spark, folder, as_of).select(*DD.GROUP).distinct())
     pairs = DD.similar_title_pairs(q)
     block = list(DD.BLOCK)
-    edges = cut_lineage(
-        pairs.select(*block, F.col("title_a").alias("src"), F.col("title_b").alias("dst")).unionByName(
-            pairs.select(*block, F.col("title_b").alias("src"), F.col("title_a").alias("dst"))
-        )
-    )
-    labels = q.select(*block, "title_key", F.col("title_key").alias("cluster"))
-    for _ in range(max_rounds):
-        incoming = (
-            edges.join(labels.withColumnRenamed("title_key", "src"), [*block, "src"])
-            .groupBy(*block, F.col("dst").alias("title_key"))
-            .agg(F.min("cluster").alias("nb"))
-        )
-        updated = labels.join(incoming, [*block, "title_key"], "left").select(
-            *block,
-            "title_key",
-            F.least("cluster", F.coalesce("nb", F.col("cluster"))).alias("cluster"),
-            (F.col("nb") < F.col("cluster")).alias("changed"),
-        )
-        updated = cut_lineage(updated)
-        labels = updated.drop("changed")
-        if updated.where("changed").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"title clusters did not settle within {max_rounds} rounds")
+    node = lambda title: F.struct(*block, F.col(title).alias("title_key"))
+    found = connected_components(pairs.select(node("title_a").alias("src"), node("title_b").alias("dst")))
+    found = found.select("node.*", F.col("component.title_key").alias("cluster"))
+    labels = q.join(found, [*block, "title_key"], "left").withColumn("cluster", F.coalesce("cluster", "title_key"))
     sizes = labels.groupBy(*block, "cluster").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, [*block, "cluster"]).select(*block, "title_key", "cluster", "size")
 

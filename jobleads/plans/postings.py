@@ -62,7 +62,7 @@ def canonical_postings(spark: SparkSession, folder: str) -> DataFrame:
         T.clean_text(F.col("job_type")).alias("job_type"),
         F.coalesce(F.col("ats_job_id"), F.lit("")).alias("ats_job_id"),
     ).dropDuplicates(["item_seq"])
-    joined = cleaned.join(TB.small(src), "source_seq", "left")
+    joined = cleaned.join(src, "source_seq", "left")
     return joined.select(
         "item_seq",
         "source_seq",
@@ -113,8 +113,7 @@ def registered_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Registered domain of every distinct posting URL, by the suffix table."""
     urls = _postings(spark, folder).select("url").where(F.col("url").isNotNull()).distinct()
     with_host = urls.select("url", T.url_host(F.col("url")).alias("host"))
-    domains = I.host_domains(with_host.select("host"), TB.domain_suffixes(spark, folder))
-    return with_host.join(domains, "host", "left").select("url", F.coalesce("domain", F.lit("")).alias("domain"))
+    return I.with_domain(with_host, "host", "domain", TB.domain_suffixes(spark, folder)).select("url", "domain")
 
 
 def _distinct_text(spark: SparkSession, folder: str, column: str) -> DataFrame:
@@ -204,7 +203,7 @@ def attach_company_meta(spark: SparkSession, folder: str) -> DataFrame:
     """Each posting's company facts, taken from its catalog entry (never by company name)."""
     meta = I.source_meta(TB.feed_sources(spark, folder))
     items = _postings(spark, folder).select("item_seq", "source_seq").dropDuplicates(["item_seq"])
-    j = items.join(TB.small(meta), "source_seq", "left")
+    j = items.join(meta, "source_seq", "left")
     return j.select(
         "item_seq",
         "source_seq",
@@ -270,7 +269,7 @@ def daily_source_stats(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
     f = _one_per_item(features(spark, folder, as_of), "source_seq", "run_date", "landed_at", "posted", "first_failed")
     return f.groupBy("source_seq", "run_date").agg(
         F.count(F.lit(1)).alias("postings"),
-        F.count_if(F.to_date("landed_at") > F.col("run_date")).alias("late"),
+        F.count_if(D.utc_day(F.col("landed_at")) > F.col("run_date")).alias("late"),
         F.count_if(F.col("first_failed") == "").alias("qualified"),
         F.count_if(F.col("posted").isNull()).alias("undated"),
     )
@@ -279,8 +278,8 @@ def daily_source_stats(spark: SparkSession, folder: str, as_of: str = AS_OF) ->
 def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Per run date: postings, late ones, and the longest delay in whole hours."""
     p = _one_per_item(_postings(spark, folder), "run_date", "landed_at")
-    late = F.to_date("landed_at") > F.col("run_date")
-    delay_us = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.to_timestamp(F.col("run_date")))
+    late = D.utc_day(F.col("landed_at")) > F.col("run_date")
+    delay_us = F.unix_micros(F.col("landed_at")) - F.unix_date("run_date") * F.lit(D.MICROS_PER_DAY)
     hours = F.floor(delay_us / F.lit(3_600_000_000)).cast("long")
     return p.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("postings"),
@@ -326,9 +325,11 @@ def weak_remote_candidates(spark: SparkSession, folder: str, as_of: str = AS_OF)
 
 
 def approx_distinct_companies(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct employer keys per source (HyperLogLog++, 1% relative error)."""
+    """Estimated distinct employer keys per source.
+
+    The sketch lists keys while there are few, so small counts are practically exact."""
     p = _postings(spark, folder).select("source_seq", T.company_key(F.coalesce(F.col("company"), F.lit(""))).alias("k"))
-    return p.groupBy("source_seq").agg(F.approx_count_distinct("k", 0.01).cast("double").alias("companies_est"))
+    return p.groupBy("source_seq").agg(F.hll_sketch_estimate(F.hll_sketch_agg("k", 14)).cast("double").alias("companies_est"))
 
 
 def approx_description_quantiles(spark: SparkSession, folder: str) -> DataFrame:

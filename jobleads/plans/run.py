@@ -16,7 +16,7 @@ from jobleads.operators import qualify as Q
 from jobleads.plans import ingest as IG
 from jobleads.plans import leads as L
 from jobleads.plans import report as RP
-from jobleads.session import cut_lineage
+from jobleads.session import cut_lineage, output_folder
 from jobleads.sources import tables as TB
 
 AS_OF = Q.DEFAULT_AS_OF
@@ -29,7 +29,7 @@ def run_postings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
     ``item_seq`` is the item's position within its response, so arrival order
     is (source_seq, request_seq, item_seq) as in the catalog and request order."""
     postings = IG.ingest_from(payloads, sources)
-    meta = TB.small(I.merged_meta_struct(IG.enabled(sources)))
+    meta = I.merged_meta_struct(IG.enabled(sources))
     return postings.join(meta, "source_seq", "left").withColumnRenamed("item_pos", "item_seq")
 
 
@@ -71,4 +71,4 @@ def lead_run_to(
 
 def lead_run(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """The default run date, writing to the configured output folder."""
-    return lead_run_to(spark, folder, RP.default_output_folder(spark), DEFAULT_RUN_DATE, as_of)
+    return lead_run_to(spark, folder, output_folder(spark), DEFAULT_RUN_DATE, as_of)

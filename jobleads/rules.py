@@ -160,7 +160,6 @@ MIN_TRUST = 5
 TIER_A_SCORE = 80
 TIER_B_SCORE = 72
 SCORE_CAP = 100
-SIMILAR_TITLE_SCORE = 92
 UNDATED_AGE = 999
 
 # Age bands: (max days, points).

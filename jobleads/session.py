@@ -47,6 +47,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def output_folder(spark: SparkSession) -> str:
+    """Where jobs write their results: ``jobleads.output.dir``, else a folder beside the checkpoints."""
+    configured = spark.conf.get("jobleads.output.dir", None)
+    return (configured or ensure_checkpoint_dir(spark).rstrip("/") + "/exports").rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return it."""
     ensure_checkpoint_dir(df.sparkSession)

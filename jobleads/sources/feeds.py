@@ -34,10 +34,10 @@ ITEM_PATHS = {
     "lever": "$",
 }
 
+# The column for corrupt records only works in last place.
 RSS_SCHEMA = (
-    "_malformed string, "
     "channel struct<item: array<struct<title: string, link: string, description: string, "
-    "pubDate: string, date: string>>>"
+    "pubDate: string, date: string>>>, _malformed string"
 )
 
 CANONICAL_COLUMNS = (
@@ -52,6 +52,8 @@ CANONICAL_COLUMNS = (
 def responses(payloads: DataFrame) -> DataFrame:
     """One row per (source_seq, request_seq): the highest attempt.  Copies of an
     attempt are identical, so any of them stands for all."""
+    # Only bodies that may hold postings are worth a shuffle.
+    payloads = payloads.withColumn("body", F.when(F.col("status") == 200, F.col("body")))
     cols = [c for c in payloads.columns if c not in ("source_seq", "request_seq")]
     best = payloads.groupBy("source_seq", "request_seq").agg(
         F.max_by(F.struct(*cols), F.col("attempt")).alias("r")
@@ -78,7 +80,9 @@ def parsed(payloads: DataFrame) -> DataFrame:
     t = F.col("type")
     ok200 = F.col("status") == 200
     body_json = F.when(ok200 & t.isin(*JSON_TYPES), F.try_parse_json(F.col("body")))
-    body_xml = F.when(ok200 & (t == "rss") & F.col("body").isNotNull(), F.from_xml(F.col("body"), RSS_SCHEMA))
+    is_rss = F.col("body").rlike(r"(?i)<rss[\s>]")
+    corrupt = {"columnNameOfCorruptRecord": "_malformed"}
+    body_xml = F.when(ok200 & (t == "rss") & is_rss, F.from_xml(F.col("body"), RSS_SCHEMA, corrupt))
     step = r.select("*", body_json.alias("doc"), body_xml.alias("xml"))
     root_kind = F.schema_of_variant(F.col("doc"))
     json_ok = F.col("doc").isNotNull() & (root_kind.startswith("OBJECT") | root_kind.startswith("ARRAY"))
@@ -175,7 +179,7 @@ def vposted(v: Column) -> tuple[Column, Column]:
         F.when(k == "NUMBER", D.epoch_to_timestamp(F.try_variant_get(v, "$", "double")))
         .when(k == "STRING", D.parse_date_text(s))
     )
-    day = F.when(instant.isNotNull(), F.when(k == "NUMBER", F.to_date(instant)).otherwise(D.local_day_text(s)))
+    day = F.when(instant.isNotNull(), F.when(k == "NUMBER", D.utc_day(instant)).otherwise(D.local_day_text(s)))
     return instant, day
 
 

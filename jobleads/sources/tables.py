@@ -14,13 +14,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has
-    cores (e.g. a single-row-group file) before CPU-heavy text work.  A large
-    input already has many partitions and is left as it is."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    """``df`` dealt into ``jobleads.scan.partitions`` partitions if that is set.
+
+    Meant for tables that lie in a single row group, which one task would have
+    to read and search alone.  Large tables have many partitions; leave it unset for them."""
+    partitions = df.sparkSession.conf.get("jobleads.scan.partitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def feed_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,27 +38,6 @@ def domain_suffixes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "domain_suffixes")
 
 
-def distinct_postings(postings: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``item_seq``: replayed landings are exact copies.
-
-    Project to the needed columns first so the shuffle carries only them;
-    the aggregate is combined map-side, so a replayed hot batch costs one
-    row per partition."""
-    cols = list(dict.fromkeys(("item_seq",) + columns)) if columns else postings.columns
-    return postings.select(*cols).dropDuplicates(["item_seq"])
-
-
-# Catalog tables hold one row per configured source.  They are broadcast to
-# the posting scans only while a count proves them under this many rows;
-# beyond it the join shuffles like any other.
-BROADCAST_ROWS = 1_000_000
-
-
-def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is proven at most ``max_rows``."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def catalog_facts(sources: DataFrame) -> DataFrame:
     """Per source_seq the facts stamped on its postings: name, label (else type), trust (else 0)."""
     return sources.select(

@@ -49,14 +49,15 @@ def start_qualified_stream(
     checkpoint: str,
     as_of: str = AS_OF,
     trigger: dict | None = None,
+    files_per_batch: int = 100,
 ):
     """Start the stream; returns the running query."""
     schema = TB.read_table(spark, folder, "job_postings").schema
+    # A pattern, because a stream takes a plain path for a folder and the table may be one file.
     source = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", "job_postings*.parquet")
-        .parquet(folder)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(f"{folder.rstrip('/')}/job_postings.parque[t]")
     )
     suffixes = TB.domain_suffixes(spark, folder)
 
@@ -70,8 +71,12 @@ def start_qualified_stream(
 
 
 def qualified_leads_stream(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    """Run the stream over everything landed so far and return the table it maintains."""
-    base = ensure_checkpoint_dir(spark).rstrip("/") + f"/qualified_stream_{uuid.uuid4().hex}"
+    """Run the stream over everything landed so far and return the table it maintains.
+
+    ``jobleads.stream.dir`` names the folder of its table and progress; a later
+    call with the same folder goes on where this one ended.  Without it each call starts anew."""
+    base = spark.conf.get("jobleads.stream.dir", None)
+    base = base or ensure_checkpoint_dir(spark).rstrip("/") + f"/qualified_stream_{uuid.uuid4().hex}"
     target, checkpoint = f"{base}/table", f"{base}/checkpoint"
     query = start_qualified_stream(spark, folder, target, checkpoint, as_of)
     query.awaitTermination()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from jobleads.functions import dates as D
 from jobleads.functions import similarity as SIM
 from jobleads.functions import text as T
+from jobleads.operators import identity as I
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -31,6 +32,21 @@ def test_clean_text(spark):
     assert _one(spark, T.clean_text, "<i>it&apos;s</i>") == "it's"
 
 
+def test_tags_and_entities_of_any_size(spark):
+    assert _one(spark, T.clean_text, "> a <b " + "x" * 80_000).endswith("xxx")
+    assert _one(spark, T.clean_text, "a <b " + "k='v' " * 20_000 + "> c") == "a c"
+    assert _one(spark, T.clean_text, "<b title='1 > 0'>x</b> it&#146;s &#x92;") == "x it\u2019s \u2019"
+    assert _one(spark, T.clean_text, "<p>a&nbsp b &amp c &check; R&D &amp;check; &copy2</p>") == "a b & c \u2713 R&D &check; &copy2"
+
+
+def test_registered_domain(spark):
+    suffixes = spark.createDataFrame([("com",), ("uk",), ("co.uk",), ("city.x.jp",)], "suffix string")
+    want = {"a.b.com": "b.com", "com": "", "": "", "x.co.uk": "x.co.uk", "co.uk": "", "www.x.co.uk": "x.co.uk",
+            "w.city.x.jp": "w.city.x.jp", "city.x.jp": "", "localhost": "", "10.0.0.1": "", "y.uk": "y.uk"}
+    hosts = spark.createDataFrame([(h,) for h in want] + [(None,)], "host string")
+    assert {r.host: r.d for r in I.with_domain(hosts, "host", "d", suffixes).collect()} == want | {None: ""}
+
+
 def test_posting_age(spark):
     rows = [
         (datetime(2024, 1, 23, 12, 0, tzinfo=timezone.utc),),  # 7.5 days before: 7
@@ -55,6 +71,23 @@ def test_date_text(spark):
     assert got[3].t is None
 
 
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    texts = ["2024-01-10 03:17:26", "2024-01-10", "Sat, 06 Jan 2024 23:33:23", "2024-01-10T03:17:26.5+02:00", "12:30:00", "2024", "junk"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    read = lambda: [r.m for r in df.select(F.unix_micros(D.parse_date_text(F.col("s"))).alias("m")).collect()]
+    want = [datetime(2024, 1, 10, 3, 17, 26), datetime(2024, 1, 10), datetime(2024, 1, 6, 23, 33, 23), datetime(2024, 1, 10, 1, 17, 26, 500_000)]
+    want = [round(t.replace(tzinfo=timezone.utc).timestamp() * 1e6) for t in want] + [None] * 3
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for z in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            assert read() == want
+            day = spark.range(1).select(D.utc_day(F.timestamp_micros(F.lit(want[2]))).cast("string").alias("d")).first().d
+            assert day == "2024-01-06"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def _lcs(a, b):
     prev = [0] * (len(b) + 1)
     for ch in a:
