@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -62,7 +63,7 @@ class ChunkSettings:
 
     chunk: int = 65_536
     overlap: int = 256
-    remembered: int = 300_000
+    remembered: int = 450_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -87,8 +88,9 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.remembered:
             self.clear()
-        ids = self[piece] = np.array(self.merge.encode_ordinary(piece), "<u4").tobytes()
-        return ids
+        ids = self.merge.encode_ordinary(piece)
+        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
     @staticmethod
     def splitter(text: str) -> re.Pattern | regex.Pattern:
