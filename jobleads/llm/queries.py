@@ -28,7 +28,7 @@ DEMO_KEY = "corpus-demo"
 URL_RULES = (
     ("allow", "org/"),
     ("block", "example.org/es/"),
-    ("allow", "example.org/en/1"),
+    ("block", "example.org/en/1"),
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
