@@ -1,8 +1,11 @@
 """Quality filter by importance resampling.
 
 Two generative models of hashed words are fitted: one on documents known to be
-good (the target) and one on all documents (raw text).  The log-ratio of their
-probabilities is a document's importance weight.  Documents are then drawn
+good (the target) and one on all documents (raw text).  Both say how likely a
+document is to hold a word, and to hold it often.  The log-ratio of their
+probabilities is a document's importance weight.  Words whose counts differ no
+more than chance explains weigh nothing, or else the noise of thousands of rare
+words would drown the few that tell toxic text from clean text.  Documents are then drawn
 without replacement in proportion to their weights: Gumbel noise is added to
 each log-weight and the k largest are kept.
 
@@ -29,16 +32,22 @@ from pyspark.sql import functions as F
 from jobleads.operators.rank import ordered_rank
 
 WORDS = re.compile(r"\w+|[^\w\s]+")
+# A word counts once for being there and once more for each of these numbers of occurrences it reaches.
+OFTEN = (4, 16, 64)
+# Shares of words that only repeat one of the two before them; each share that a text reaches counts like a word.
+REPETITIVE = (0.1, 0.2, 0.4)
 
 
 @dataclass(frozen=True)
 class ResamplingSettings:
     """``labelled`` bounds the sample of labelled documents, ``keep`` is the
-    share of good documents to keep, ``smoothing`` counts are added per bucket."""
+    share of good documents to keep, ``smoothing`` counts are added per bucket, and
+    a difference counts from ``certainty`` standard deviations."""
 
     buckets: int = 1 << 18
     labelled: int = 40_000
-    smoothing: float = 3.0
+    smoothing: float = 0.5
+    certainty: float = 3.0
     keep: float = 0.98
     seed: int = 5
 
@@ -65,10 +74,24 @@ class Buckets(dict):
         return bucket
 
     def of(self, text: str) -> np.ndarray:
-        """Buckets of all words; a word that only repeats the one before it goes to a bucket of its own kind."""
-        found = np.array(list(map(self.__getitem__, WORDS.findall(text.lower()))), np.int64)
-        found[1:][found[1:] == found[:-1]] = self["\0"]
-        return found
+        """Distinct buckets for what the text holds, and how often."""
+        words = WORDS.findall(text.lower())
+        if not words:
+            return np.zeros(0, np.int64)
+        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        repeats = ((found[2:] == found[1:-1]) | (found[2:] == found[:-2])).sum() / len(found)
+        values, counts = np.unique(found, return_counts=True)
+        often = [(values[counts >= n] * 48_271 + n * 7_919) % self.count for n in OFTEN]
+        repetitive = [self[f"\0{share}"] for share in REPETITIVE if repeats >= share]
+        return np.unique(np.concatenate([values, *often, np.array(repetitive, np.int64)]))
+
+
+def log_ratios(raw: np.ndarray, good: np.ndarray, share: float, settings: ResamplingSettings) -> np.ndarray:
+    """Log-ratio per bucket of ``good`` documents to those expected if they were a random ``share`` of ``raw``."""
+    expected = raw * share
+    surprise = np.where(good > 0, good * np.log(np.maximum(good, 1) / np.maximum(expected, 1e-9)), 0) - (good - expected)
+    ratios = np.log((good + settings.smoothing) / (expected + settings.smoothing))
+    return np.where(2 * surprise >= settings.certainty**2, ratios, 0).astype(np.float32)
 
 
 def _labelled_sample(labelled: DataFrame, settings: ResamplingSettings) -> DataFrame:
@@ -95,13 +118,14 @@ def fit(
     sample = F.broadcast(_labelled_sample(labelled, settings))  # bounded by settings.labelled
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buckets, raw, good = Buckets(settings.buckets), np.zeros(settings.buckets, np.int64), np.zeros(settings.buckets, np.int64)
+        # The last place counts the documents themselves.
+        buckets, (raw, good) = Buckets(settings.buckets), np.zeros((2, settings.buckets + 1), np.int64)
         for batch in batches:
             for text, is_target in zip(batch["text"], batch["target"]):
-                found = buckets.of(text)
-                np.add.at(raw, found, 1)
+                found = np.append(buckets.of(text), settings.buckets)
+                raw[found] += 1
                 if is_target:
-                    np.add.at(good, found, 1)
+                    good[found] += 1
         used = np.flatnonzero(raw)
         yield pd.DataFrame({"bucket": used, "raw": raw[used], "good": good[used]})
 
@@ -111,12 +135,11 @@ def fit(
         .mapInPandas(count, "bucket int, raw long, good long")
         .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas()
     )
-    raw, good = np.zeros(settings.buckets), np.zeros(settings.buckets)
+    raw, good = np.zeros((2, settings.buckets + 1))
     raw[counts["bucket"]], good[counts["bucket"]] = counts["raw"], counts["good"]
-    if not good.sum():
+    if not good[-1]:
         return ImportanceModel(np.zeros(settings.buckets, np.float32), 1.0)
-    expected = raw * (good.sum() / raw.sum())
-    ratios = np.log((good + settings.smoothing) / (expected + settings.smoothing)).astype(np.float32)
+    ratios = log_ratios(raw[:-1], good[:-1], good[-1] / raw[-1], settings)
 
     held = weigh(source.join(sample.where("held"), "id"), ImportanceModel(ratios, 1.0), "text")
     scores = held.select("good", _drawn("id", settings).alias("score")).toPandas()
