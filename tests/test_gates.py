@@ -73,9 +73,10 @@ def test_each_gate_alone_decides(postings):
     assert kept == {n for n, p in enumerate(POSTINGS, 1) if p[-1] == ""}
 
 
-def test_final_list(spark, postings, small_folder, tmp_path):
+def test_final_list(spark, postings, tmp_path):
     """Duplicates go and the best lead comes first."""
     postings.write.parquet(f"{tmp_path}/job_postings.parquet")
-    spark.read.parquet(f"{small_folder}/domain_suffixes.parquet").write.parquet(f"{tmp_path}/domain_suffixes.parquet")
+    suffixes = [(s, "generic", 1, NOW.date()) for s in ("com", "example", "net", "org")]
+    spark.createDataFrame(suffixes, "suffix string, kind string, labels int, added_on date").write.parquet(f"{tmp_path}/domain_suffixes.parquet")
     ranked = leads.ranked_leads(spark, str(tmp_path)).collect()
     assert sorted((r.lead_rank, r.job_url.rsplit("/", 1)[1]) for r in ranked) == [(1, "1"), (2, "3"), (3, "4"), (4, "7")]
