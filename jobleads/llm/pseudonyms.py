@@ -22,12 +22,20 @@ from pyspark.sql import functions as F
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+"
 ADDRESS = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9A-Za-z])"
 DATE = r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![/-]?[0-9A-Za-z])"
+SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9A-Za-z])"
+CARD = r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?!-?[0-9A-Za-z])"
+# A telephone number's groups may be set apart by blanks, so it could run on into the number after it.  First choice
+# is a reading whose groups begin no other candidate, decimal, version or time.
+CARD_GROUPS = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?![ -]?[0-9])|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}(?![ -]?[0-9])"
+PREFIX = r"(?<!\w)\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})"
+GROUP = r"[ .-]?[0-9]{2,4}"
+OWN_GROUP = rf"(?! (?:{ADDRESS}|{DATE}|{SOCIAL}|{CARD_GROUPS}|[0-9]+[.:][0-9])){GROUP}"
 PHONE = (
-    r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9A-Za-z])"
+    r"(?<!\w)\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z])"
+    rf"|{PREFIX}(?:{OWN_GROUP}){{2,3}}(?![0-9A-Za-z])"
+    rf"|{PREFIX}(?:{GROUP}){{2,3}}(?![0-9A-Za-z])"
     r"|(?<!\w)\([0-9]{3}\)[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
 )
-SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9A-Za-z])"
-CARD = r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?!-?[0-9A-Za-z])"
 CANDIDATE = "|".join((MAIL, ADDRESS, DATE, PHONE, SOCIAL, CARD))
 
 ROUNDS = 8

@@ -89,6 +89,17 @@ def test_pseudonyms_keep_format_and_link_documents(spark):
     assert got[99].text is None and got[99].n_replaced == 0
 
 
+def test_telephone_numbers_end_before_the_next_number(spark):
+    """Both values get the pseudonyms that they have alone (all made up)."""
+    phones = ["+1 (826) 555-4081", "+44 20 7946 0958", "+49 1234567", "+49 30 12 34 56"]
+    others = ["190.137.223.204", "2021-02-28", "28.02.2021", "4111 1111 1111 1111", "4111111111111111", "123-45-6789", "12:30", "10.5", "apples"]
+    texts = phones + others + [f"{p} {o}" for p in phones for o in others]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r.doc_id]: r.text for r in pseudonyms.pseudonymise(docs, "k").collect()}
+    assert all(got[p] != p for p in phones)
+    assert {f"{p} {o}": got[f"{p} {o}"] for p in phones for o in others} == {f"{p} {o}": f"{got[p]} {got[o]}" for p in phones for o in others}
+
+
 def test_pseudonyms_are_a_permutation(spark):
     """No two values of a format share a pseudonym, and another key gives other ones."""
     docs = spark.range(3000).selectExpr(
