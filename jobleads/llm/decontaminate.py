@@ -13,7 +13,8 @@ size are compared, not strings:
    under every value one bit away.  Two fingerprints that differ in at most 15
    bits differ in at most one bit of some block, so none within that radius is missed.
 4. Candidates are verified by the weighted overlap of their five-word runs.  A
-   run counts the less, the more items share it.
+   run counts the less, the more items share it; runs that only the window has
+   count as much as the item's do on average.
 
 Everything is made of SQL functions.  Documents are read in one pass; only
 windows, a few words each, are shuffled.
@@ -121,7 +122,7 @@ def leaks(
     verified = (
         candidates.join(printed.select("id", "start", "print", "window_runs"), ["id", "start", "print"])
         .join(weighted, "item_id")
-        .withColumn("similarity", F.expr(f"{common} / ({total('item_runs')} + {own})"))
+        .withColumn("similarity", F.expr(f"{common} / ({total('item_runs')} * (1 + {own} / size(item_runs)))"))
         .where(F.col("similarity") >= similarity)
     )
     return verified.groupBy("id", "item_id").agg(
