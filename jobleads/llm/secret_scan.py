@@ -11,8 +11,8 @@ bounded sample of rule findings (secrets) and of candidates that no rule marks
 (other tokens).  In a share of the secrets the naming word before the value is
 blanked, so that the network learns what secrets look like and not only what
 they are called.  Scores are calibrated on held-out findings, and the threshold
-is the highest that still keeps the wanted recall there, but never one that
-lets more than a bounded share of the other tokens through.
+is even odds, or less where the wanted recall needs it there.  The share of
+harmless tokens that pass it is reported as the network's ``false_alarms``.
 """
 
 from __future__ import annotations
@@ -48,7 +48,6 @@ class ScanSettings:
     width: int = 5
     epochs: int = 12
     recall: float = 0.95
-    false_alarms: float = 0.001
     seed: int = 11
 
 
@@ -87,7 +86,7 @@ class CharacterNetwork:
 
     def __init__(self, settings: ScanSettings, embedding: int = 12):
         s, rng = settings, np.random.default_rng(settings.seed)
-        self.settings, self.threshold, self.scale = s, np.inf, (1.0, 0.0)
+        self.settings, self.threshold, self.scale, self.false_alarms = s, np.inf, (1.0, 0.0), 0.0
         self.weights = [
             rng.normal(0, 0.3, (128, embedding)),
             rng.normal(0, (s.width * embedding) ** -0.5, (s.width * embedding, s.filters)),
@@ -146,16 +145,15 @@ class CharacterNetwork:
         self.scale = (a, b)
         p = self.probabilities(logit)
         if secret.any():
-            self.threshold = float(np.quantile(p[secret], 1 - self.settings.recall))
+            self.threshold = min(0.5, float(np.quantile(p[secret], 1 - self.settings.recall, method="lower")))
         if not secret.all():
-            # Never below the score that all but a bounded share of other tokens stay under.
-            self.threshold = max(self.threshold, float(np.quantile(p[~secret], 1 - self.settings.false_alarms)), 0.5)
+            self.false_alarms = float(np.mean(p[~secret] >= self.threshold))
 
     def probabilities(self, logit: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.scale[0] * logit + self.scale[1])))
 
     def is_secret(self, codes: np.ndarray) -> np.ndarray:
-        return self.probabilities(self.logits(codes)) > self.threshold
+        return self.probabilities(self.logits(codes)) >= self.threshold
 
 
 def train(texts: DataFrame, settings: ScanSettings = ScanSettings()) -> CharacterNetwork | None:
