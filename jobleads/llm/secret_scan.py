@@ -6,11 +6,12 @@ and mix of characters, is a *candidate*.  A character-level convolutional
 network in numpy reads it together with the text around it and may add it as
 ``model``.
 
-The network is trained for each scan on findings from the corpus itself: a
-bounded sample of rule findings (secrets) and of candidates that no rule marks
-(other tokens).  In a share of the secrets the naming word before the value is
-blanked, so that the network learns what secrets look like and not only what
-they are called.  Scores are calibrated on held-out findings, and the threshold
+The network is trained for each scan.  Secrets are a bounded sample of the
+corpus's rule findings, and random keys put into its passages.  In a share of
+the findings the naming word before the value is blanked, so that the network
+learns what secrets look like and not only what they are called.  Harmless
+tokens are names, addresses and numbers made of the words of the same passages.
+Candidates that no rule marks are never examples: some of them are secrets.  Scores are calibrated on held-out findings, and the threshold
 is even odds, or less where the wanted recall needs it there.  The share of
 harmless tokens that pass it is reported as the network's ``false_alarms``.
 """
@@ -36,11 +37,22 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 
 
+WORD = re.compile(r"(?<=\s)[^\W\d_]{2,15}(?=[\s.,;:!?])")
+# Read along with the corpus's own passages, so that there is always one.
+PASSAGE = "You can read more about this on the page of the project, or write to the people who keep the list of open questions."
+SYLLABLE = tuple(s.split("|") for s in (
+    "|b|br|c|ch|d|f|g|gr|h|j|k|l|m|n|p|pr|pl|qu|r|s|sh|st|t|th|tr|v|w|y|z", "a|e|i|o|u|ea|ee|io|ou|ai|y", "|||n|r|s|t|l|m|d|ck|ct|nd|ng|nt|st|x"))
+DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ALPHABETS = (DIGITS + "abcdef", DIGITS + UPPER, DIGITS + LOWER, DIGITS + LOWER + UPPER, DIGITS + LOWER + UPPER + "+/", DIGITS + LOWER + UPPER + "_-")
+
+
 @dataclass(frozen=True)
 class ScanSettings:
-    """``sample`` bounds the findings of each class that training sees."""
+    """``sample`` bounds the rule findings and the passages that training sees; ``made`` is the number of
+    random keys, and of harmless tokens, that are put into the passages."""
 
     sample: int = 4_000
+    made: int = 3_000
     before: int = 24
     inside: int = 40
     after: int = 8
@@ -156,31 +168,69 @@ class CharacterNetwork:
         return self.probabilities(self.logits(codes)) >= self.threshold
 
 
-def train(texts: DataFrame, settings: ScanSettings = ScanSettings()) -> CharacterNetwork | None:
-    """A network for the findings of ``texts`` (one string column), or None if a class has none.
+def random_key(rng: np.random.Generator) -> str:
+    """16 to 64 random characters of an alphabet that keys use."""
+    return "".join(rng.choice(list(ALPHABETS[rng.integers(len(ALPHABETS))]), rng.integers(16, 65)))
+
+
+def spoken_word(rng: np.random.Generator) -> str:
+    """One to three syllables, so that small texts teach more than their own words."""
+    return "".join(str(rng.choice(part)) for _ in range(rng.integers(1, 4)) for part in SYLLABLE)
+
+
+def harmless_token(words: list[str], rng: np.random.Generator) -> str:
+    """A name, an address or a number as long as a key, made of ``words`` and others like them."""
+    number = str(rng.integers(10 ** rng.integers(1, 9)))
+    shape = rng.integers(6)
+    if shape == 0:  # numbers, such as a date and time
+        return "-".join(str(n) for n in rng.integers(1, 10_000, rng.integers(4, 8))) + "T" + number
+    chosen = [words[rng.integers(len(words))] if rng.random() < 0.5 else spoken_word(rng) for _ in range(rng.integers(3, 10))]
+    if shape == 1:
+        return "".join(w.capitalize() for w in chosen) + number
+    joined = "-_//"[shape - 2].join(chosen + [number])
+    return "//" + joined if shape == 5 else joined
+
 
-    The sample is the findings with the smallest hashes, so it does not depend on how rows lie in partitions."""
+def made_examples(passages: list[str], settings: ScanSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of random keys and of harmless tokens within ``passages``, and which are keys."""
+    rng = np.random.default_rng(settings.seed)
+    known = [(p, words) for p in [PASSAGE, *passages] if (words := WORD.findall(p))]
+    codes = []
+    for i in range(2 * settings.made):
+        passage, words = known[i // 2 % len(known)]
+        token = harmless_token(words, rng) if i % 2 else random_key(rng)
+        at = passage.index(" ", len(passage) // 3) + 1 if " " in passage[len(passage) // 3 :] else 0
+        codes.append(window(passage[:at] + token + " " + passage[at:], at, at + len(token), settings))
+    return np.stack(codes), np.arange(2 * settings.made) % 2 == 0
+
+
+def train(texts: DataFrame, settings: ScanSettings = ScanSettings()) -> CharacterNetwork:
+    """A network for the findings of ``texts`` (one string column).
+
+    The sample is the findings and passages with the smallest hashes, so it does not depend on how rows lie in partitions."""
 
     def findings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch.iloc[:, 0]:
-                found = rule_findings(text)
-                for start, kind, end in found:
+                for start, kind, end in rule_findings(text):
                     value = ASSIGN.match(text, start).start(2) if kind == 0 else start
                     blank = (value + end) % 2 == 0
-                    rows.append((window(text, value, end, settings, blank).tobytes(), True))
-                rows += [(window(text, a, b, settings).tobytes(), False) for a, b in other_candidates(text, found)]
-            yield pd.DataFrame(rows, columns=["codes", "secret"])
-
-    found = texts.mapInPandas(findings, "codes binary, secret boolean").distinct()
-    order = F.xxhash64("codes")
-    sample = [found.where(c).orderBy(order, "codes").limit(settings.sample).toPandas() for c in ("secret", "not secret")]
-    if min(map(len, sample)) < 8:
-        return None
-    both = pd.concat(sample)
+                    rows.append(window(text, value, end, settings, blank).tobytes())
+            yield pd.DataFrame({"found": rows})
+
+    def first(table: DataFrame) -> list:
+        return [r[0] for r in table.distinct().orderBy(F.xxhash64("found"), "found").limit(settings.sample).collect()]
+
+    secrets = first(texts.mapInPandas(findings, "found binary"))
+    text = f"`{texts.columns[0]}`"
+    passages = first(texts.select(F.expr(f"substring({text}, length({text}) div 2, 120)").alias("found")))
+    codes, secret = made_examples([p for p in passages if not rule_findings(p) and not CANDIDATE.search(p)], settings)
     network = CharacterNetwork(settings)
-    network.fit(np.stack([np.frombuffer(c, np.uint8) for c in both["codes"]]), both["secret"].to_numpy(bool))
+    network.fit(
+        np.concatenate([codes, *(np.frombuffer(c, np.uint8)[None] for c in secrets)]),
+        np.concatenate([secret, np.ones(len(secrets), bool)]),
+    )
     return network
 
 
