@@ -4,7 +4,8 @@ Rules report three kinds of secrets (``assign``, ``access`` and ``hex``); what
 they find always stands.  Every other token that could be a secret, by length
 and mix of characters, is a *candidate*.  A character-level convolutional
 network in numpy reads it together with the text around it and may add it as
-``model``.
+``model``.  It reads long candidates piece by piece, and the piece most like a
+secret decides.
 
 The network is trained for each scan.  Secrets are a bounded sample of the
 corpus's rule findings, and random keys put into its passages.  In a share of
@@ -55,6 +56,7 @@ class ScanSettings:
     made: int = 3_000
     before: int = 24
     inside: int = 40
+    step: int = 8
     after: int = 8
     filters: int = 24
     width: int = 5
@@ -93,6 +95,12 @@ def window(text: str, start: int, end: int, settings: ScanSettings, blank: bool
     return codes
 
 
+def windows(text: str, start: int, end: int, settings: ScanSettings) -> list[np.ndarray]:
+    """Windows over the whole of a token, however long it is; the last one ends with it."""
+    last = max(start, end - settings.inside)
+    return [window(text, a, min(end, a + settings.inside), settings) for a in [*range(start, last, settings.step), last]]
+
+
 class CharacterNetwork:
     """Embedding, one convolution, maximum over places, logistic output."""
 
@@ -200,7 +208,10 @@ def made_examples(passages: list[str], settings: ScanSettings) -> tuple[np.ndarr
         passage, words = known[i // 2 % len(known)]
         token = harmless_token(words, rng) if i % 2 else random_key(rng)
         at = passage.index(" ", len(passage) // 3) + 1 if " " in passage[len(passage) // 3 :] else 0
-        codes.append(window(passage[:at] + token + " " + passage[at:], at, at + len(token), settings))
+        if i % 8 == 0:  # a key at the end of an address
+            token = harmless_token(words, rng) + "/="[i // 8 % 2] + token
+        pieces = windows(passage[:at] + token + " " + passage[at:], at, at + len(token), settings)
+        codes.append(pieces[rng.integers(len(pieces)) if i % 2 else -1])
     return np.stack(codes), np.arange(2 * settings.made) % 2 == 0
 
 
@@ -252,8 +263,10 @@ def scan(
             found = [rule_findings(text) for text in batch]
             if model:
                 more = [(i, a, b) for i, text in enumerate(batch) for a, b in other_candidates(text, found[i])]
-                codes = [window(batch.iloc[i], a, b, model.settings) for i, a, b in more]
-                for (i, a, b), secret in zip(more, model.is_secret(np.stack(codes)) if codes else ()):
+                codes = [windows(batch.iloc[i], a, b, model.settings) for i, a, b in more]
+                first = np.cumsum([0, *map(len, codes)])[:-1]  # each candidate's first window
+                secrets = np.logical_or.reduceat(model.is_secret(np.concatenate(codes)), first) if codes else ()
+                for (i, a, b), secret in zip(more, secrets):
                     if secret:
                         found[i].append((a, 3, b))
             yield pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans)] for spans in found])
