@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from jobleads.functions.stage import pin
 from jobleads.llm import (
     byte_bpe,
     decontaminate,
+    merkle,
     neighbours,
     packing,
     pseudonyms,
@@ -114,3 +116,17 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof of membership, tried on a copy in which a third of the texts lost their capitals."""
+    docs = read_table(spark, folder, "documents")
+    digest = lambda text: merkle.record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    in_small_letters = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select(F.col("lang").alias("grp"), F.col("doc_id").alias("key"), digest(F.col("text")).alias("digest"), F.struct(
+        "doc_id", F.when(altered, digest(in_small_letters)).alias("altered")).alias("row"))
+    found = merkle.prove(merkle.build(leaves)).select(
+        "row.doc_id", F.col("digest").alias("leaf"), "subroot", "root", merkle.siblings_digest(F.col("steps")).alias("proof_sha256"),
+        merkle.fold(F.coalesce("row.altered", "digest"), F.col("steps")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
