@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobleads.functions.stage import pin
 from jobleads.llm import (
+    alignment,
     byte_bpe,
     decontaminate,
     merkle,
@@ -130,3 +131,12 @@ def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", F.col("digest").alias("leaf"), "subroot", "root", merkle.siblings_digest(F.col("steps")).alias("proof_sha256"),
         merkle.fold(F.coalesce("row.altered", "digest"), F.col("steps")).alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document, and how common their links are."""
+    vocabularies = alignment.read_vocabularies(_tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    aligned = alignment.align(read_table(spark, folder, "documents"), *vocabularies)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.count_links(aligned.select(digest, *[c for c in aligned.columns if c != "groups"])).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
