@@ -13,6 +13,7 @@ from jobleads.llm import (
     alignment,
     byte_bpe,
     decontaminate,
+    language_id,
     merkle,
     neighbours,
     packing,
@@ -140,3 +141,10 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     return alignment.count_links(aligned.select(digest, *[c for c in aligned.columns if c != "groups"])).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    network = language_id.train(docs.where("not held_out").select("text", "lang"))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), network).select("doc_id", "held_out", "lang_pred", "score")
