@@ -12,7 +12,7 @@ be pre-tokenised in one piece:
    seam.  Should an overlap hold no common cut (one pre-token longer than the
    overlap), the earlier chunk is read on until it meets one.
 3. The pre-tokens between the seams are encoded.  Each task remembers the ids
-   of the pre-tokens it has met, so most cost one look-up.
+   of the short pre-tokens it has met, so most cost one look-up.
 
 Texts of one chunk, nearly all of them, are encoded where they are read,
 without a shuffle.  Decoding concatenates the bytes of the ids' entries.
@@ -39,6 +39,12 @@ from pyspark.sql import functions as F
 # How the public 50k byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Documents that a task hands back at once.
+PER_BATCH = 1_000
+
+# Longer pre-tokens are rare and not remembered.
+LONGEST = 32
+
 # Texts below this code point are split by the faster standard library, with its classes spelt out.
 WIDE = re.compile("[^\x00-\u024f]")
 
@@ -59,11 +65,11 @@ def _splitters() -> tuple[regex.Pattern, re.Pattern]:
 
 @dataclass(frozen=True)
 class ChunkSettings:
-    """``chunk`` and ``overlap`` are in characters; ``remembered`` bounds the pre-tokens a task keeps."""
+    """``chunk`` and ``overlap`` are in characters; ``remembered`` bounds the pre-tokens a task keeps, each of ``LONGEST`` characters at most."""
 
     chunk: int = 65_536
     overlap: int = 256
-    remembered: int = 450_000
+    remembered: int = 200_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -72,11 +78,22 @@ def read_ranks(path: str) -> bytes:
         return lines.read()
 
 
-@lru_cache(maxsize=2)
 def _parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
+class Decoder:
+    """Gives back the bytes that ids stand for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.entries = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.entries[rank] = token
+
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.entries.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class Encoder(dict):
     """Maps a pre-token to its ids as bytes and remembers it, within a bound."""
 
@@ -86,10 +103,12 @@ class Encoder(dict):
         self.merge = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.remembered:
-            self.clear()
         ids = self.merge.encode_ordinary(piece)
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= LONGEST:
+            if len(self) >= self.remembered:
+                self.clear()
+            self[piece] = packed
         return packed
 
     @staticmethod
@@ -105,9 +124,10 @@ class Encoder(dict):
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes, remembered: int) -> Encoder:
-    """One encoder for all tasks of a worker process, so that they share what it remembers."""
-    return Encoder(_parse_ranks(ranks), remembered)
+def _coders(content: bytes, remembered: int) -> tuple[Encoder, Decoder]:
+    """A worker process builds both once; tasks empty what the encoder remembers when they end."""
+    ranks = _parse_ranks(content)
+    return Encoder(ranks, remembered), Decoder(ranks)
 
 
 def stitch(starts: list[int], chunks: list[str], cuts: list[np.ndarray], encoder: Encoder) -> bytes:
@@ -143,8 +163,9 @@ def encode(
     id_column: str = "doc_id",
     text_column: str = "text",
     settings: ChunkSettings = ChunkSettings(),
+    decoded: bool = False,
 ) -> DataFrame:
-    """One row per document: its id, ``n_tokens`` and ``ids``.
+    """One row per document: its id, ``n_tokens`` and ``ids``, and if wanted ``decoded``, the bytes that `decode` makes of the ids.
 
     A null text counts as empty and has no ids.  Repeated rows each keep their
     row.  Special tokens are never produced: their strings are ordinary text.
@@ -155,13 +176,19 @@ def encode(
     )
     id_type = source.schema["id"].dataType.simpleString()
     is_long = F.length("text") > settings.chunk + settings.overlap
-    encoder = lambda: _encoder(content.value, settings.remembered)
+    made = f"id {id_type}, ids binary" + ", decoded binary" * decoded
+
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder()
+        own, back = _coders(content.value, settings.remembered)
         for batch in batches:
-            ids = pa.array((own.encode(t.as_py()) for t in batch["text"]), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], ids], ["id", "ids"])
+            for part in (batch.slice(i, PER_BATCH) for i in range(0, len(batch), PER_BATCH)):
+                ids = [own.encode(t.as_py()) for t in part["text"]]
+                columns = {"id": part["id"], "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array(map(back.decode, ids), pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+        own.clear()
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +200,7 @@ def encode(
                      "start": pa.array(starts, pa.int64()), "chunk": pieces})
 
     def pre_tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder()
+        own, _ = _coders(content.value, settings.remembered)
         for batch in batches:
             cuts = pa.array((own.cuts(c.as_py()).astype("<i4").tobytes() for c in batch["chunk"]), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, cuts], [*batch.schema.names, "cuts"])
@@ -183,10 +210,12 @@ def encode(
         copies = int((chunks["start"] == 0).sum())
         once = chunks.drop_duplicates("start").sort_values("start")
         cuts = [np.frombuffer(c, "<i4").astype(np.int64) for c in once["cuts"]]
-        ids = stitch(once["start"].tolist(), once["chunk"].tolist(), cuts, encoder())
-        return pd.DataFrame({"id": [chunks["id"].iloc[0]] * copies, "ids": [ids] * copies})
+        own, back = _coders(content.value, settings.remembered)
+        ids = stitch(once["start"].tolist(), once["chunk"].tolist(), cuts, own)
+        own.clear()
+        columns = {"id": [chunks["id"].iloc[0]] * copies, "ids": [ids] * copies}
+        return pd.DataFrame(columns | ({"decoded": [back.decode(ids)] * copies} if decoded else {}))
 
-    made = f"id {id_type}, ids binary"
     short = source.where(~is_long).mapInArrow(whole, made)
     pieces = source.where(is_long).withColumn("digest", F.sha2("text", 256)).mapInArrow(
         cut_up, f"id {id_type}, digest string, start long, chunk string")
@@ -194,7 +223,7 @@ def encode(
         pre_tokenise, f"id {id_type}, digest string, start long, chunk string, cuts binary")
     long = dealt.groupBy("id", "digest").applyInPandas(join_up, made)
     return short.unionByName(long).select(
-        F.col("id").alias(id_column), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"
+        F.col("id").alias(id_column), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), *short.columns[1:]
     )
 
 
@@ -207,13 +236,8 @@ def decode(encoded: DataFrame, ranks: bytes, ids_column: str = "ids") -> DataFra
 
     @F.pandas_udf("binary")
     def to_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ranks_ = _parse_ranks(content.value)
-        entries = [b""] * (max(ranks_.values()) + 1)
-        for token, rank in ranks_.items():
-            entries[rank] = token
+        own = Decoder(_parse_ranks(content.value))
         for batch in batches:
-            yield pd.Series(
-                [None if ids is None else b"".join(map(entries.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch],
-                dtype=object)
+            yield pd.Series([None if ids is None else own.decode(ids) for ids in batch], dtype=object)
 
     return encoded.withColumn("decoded", to_bytes(F.col(f"`{ids_column}`")))

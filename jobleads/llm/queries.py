@@ -53,8 +53,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded, as digests of its ids and of the bytes they stand for."""
     ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.encode(read_table(spark, folder, "documents"), ranks, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 

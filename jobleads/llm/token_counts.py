@@ -50,12 +50,16 @@ def read_vocabulary(path: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), round(s / SCORE_STEP) * SCORE_STEP) for i, s in zip(kept, scores)]
 
 
+# Longer words are rare and not remembered.
+LONGEST = 32
+
+
 class PieceCounter(dict):
     """Maps a word (without its mark) to the number of its pieces, within a bound.
 
     A key that starts with a line feed continues a word, so it has no mark."""
 
-    def __init__(self, vocabulary: Sequence[tuple[str, float]], remembered: int = 800_000):
+    def __init__(self, vocabulary: Sequence[tuple[str, float]], remembered: int = 200_000):
         super().__init__()
         self.remembered = remembered
         self.pieces = ahocorasick.Automaton()
@@ -68,9 +72,11 @@ class PieceCounter(dict):
         self.cut_lines = not any("\n" in piece for piece, _ in vocabulary)
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= self.remembered:
-            self.clear()
-        n = self[word] = self.best_split(word if word[:1] == "\n" and self.cut_lines else MARK + word)
+        n = self.best_split(word if word[:1] == "\n" and self.cut_lines else MARK + word)
+        if len(word) <= LONGEST:
+            if len(self) >= self.remembered:
+                self.clear()
+            self[word] = n
         return n
 
     def best_split(self, word: str) -> int:
@@ -107,7 +113,7 @@ class PieceCounter(dict):
 
 @lru_cache(maxsize=1)
 def _counter(vocabulary: tuple[tuple[str, float], ...]) -> PieceCounter:
-    """One counter for all tasks of a worker process, so that they share what it remembers."""
+    """A worker process builds its counter once; tasks empty what it remembers when they end."""
     return PieceCounter(vocabulary)
 
 
@@ -125,5 +131,6 @@ def count_tokens(
         counter = _counter(shared.value)
         for batch in batches:
             yield pd.Series([counter.count(text) for text in batch], dtype="int64")
+        counter.clear()
 
     return docs.withColumn(count_column, counts(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))

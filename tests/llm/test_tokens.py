@@ -50,6 +50,8 @@ def test_encoding_equals_the_library_and_decodes(spark, ranks, library):
         want = library.encode_ordinary(text)
         assert np.frombuffer(r.ids, "<u4").tolist() == want, repr(text)
         assert r.n_tokens == len(want) and bytes(r.decoded) == text.encode()
+    at_once = byte_bpe.encode(docs, ranks, settings=settings, decoded=True)
+    assert sorted(map(tuple, at_once.select("doc_id", "ids", "decoded").collect())) == sorted((r.doc_id, r.ids, r.decoded) for r in got)
 
 
 def test_repeated_rows_keep_their_rows(spark, ranks, library):
