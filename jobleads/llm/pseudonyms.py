@@ -8,7 +8,11 @@ wherever it occurs, two values never get the same one, and documents stay
 linked.  Mail addresses have no fixed format; their name becomes a keyed hash.
 
 Numbers that fail validation (no check digit, impossible date, octet above
-255) are not personal data and stay.
+255, a part of a social security number that is never issued) are not personal
+data and stay.  A card number may stand between other numbers, such as its
+expiry date or security code: only the groups with a valid check digit change.
+Longer runs of numbers are read in pieces of up to 64 digits.
+A telephone number gets the same digits with and without its country code.
 
 Everything is made of SQL functions: one pass over the table, no shuffle.
 """
@@ -23,24 +27,27 @@ MAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+"
 ADDRESS = r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9A-Za-z])"
 DATE = r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![/-]?[0-9A-Za-z])"
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9A-Za-z])"
-CARD = r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?!-?[0-9A-Za-z])"
 # A telephone number's groups may be set apart by blanks, so it could run on into the number after it.  First choice
 # is a reading whose groups begin no other candidate, decimal, version or time.
 CARD_GROUPS = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?![ -]?[0-9])|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}(?![ -]?[0-9])"
+BEGINS_ANOTHER = rf"{ADDRESS}|{DATE}|{SOCIAL}|[0-9]+[.:][0-9]"
+# A run of numbers that may hold card numbers; which groups are one, the check digit tells.
+CARD = rf"(?<![\w-])[0-9](?:(?! (?:{BEGINS_ANOTHER}))[ -]?[0-9]){{12,63}}(?!-?[0-9A-Za-z])"
 PREFIX = r"(?<!\w)\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})"
 GROUP = r"[ .-]?[0-9]{2,4}"
-OWN_GROUP = rf"(?! (?:{ADDRESS}|{DATE}|{SOCIAL}|{CARD_GROUPS}|[0-9]+[.:][0-9])){GROUP}"
+OWN_GROUP = rf"(?! (?:{BEGINS_ANOTHER}|{CARD_GROUPS})){GROUP}"
 PHONE = (
     r"(?<!\w)\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z])"
     rf"|{PREFIX}(?:{OWN_GROUP}){{2,3}}(?![0-9A-Za-z])"
     rf"|{PREFIX}(?:{GROUP}){{2,3}}(?![0-9A-Za-z])"
     r"|(?<!\w)\([0-9]{3}\)[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
+    r"|(?<![\w.-])[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}(?![.-]?[0-9A-Za-z])"
 )
 CANDIDATE = "|".join((MAIL, ADDRESS, DATE, PHONE, SOCIAL, CARD))
 
 ROUNDS = 8
-FIRST_DAY = "1900-01-01"
-DATE_SIDES = (300, 244)  # 73,200 days from FIRST_DAY, to the year 2100
+# Days change places within their era, so that dates of living people stay plausible: first day, and two factors of the number of days.
+ERAS = (("0001-01-01", 665, 1_043), ("1900-01-01", 300, 244), ("2100-06-01", 304, 9_491))
 
 
 def _text(value: str) -> str:
@@ -100,32 +107,53 @@ def pseudonym(m: str, key: str) -> str:
         pair, "p", "concat_ws('.', p.l div 256, p.l % 256, p.r div 256, p.r % 256)") + ")")
 
     iso = f"regexp_replace({m}, '^(..)[./](..)[./](....)$', '$3-$2-$1')"
-    day = f"cast(datediff(try_cast({iso} as date), date'{FIRST_DAY}') as bigint)"
-    a, b = DATE_SIDES
-    moved = bind(feistel(f"d div {b}", f"d % {b}", f"{a}L", f"{b}L", key, "'date'"), "p",
-                 f"date_add(date'{FIRST_DAY}', cast(p.l * {b} + p.r as int))")
     shown = lambda when: (
         f"case when {m} like '____-%' then date_format({when}, 'yyyy-MM-dd') "
         f"when {m} like '__.%' then date_format({when}, 'dd.MM.yyyy') else date_format({when}, 'dd/MM/yyyy') end"
     )
-    date = bind(day, "d", f"if(d between 0 and {a * b - 1}, " + bind(moved, "w", shown("w")) + f", {m})")
+    moved = lambda first, a, b: bind(f"cast(datediff(day, date'{first}') as bigint)", "d", bind(
+        feistel(f"d div {b}", f"d % {b}", f"{a}L", f"{b}L", key, "'date'"), "p", f"date_add(date'{first}', cast(p.l * {b} + p.r as int))"))
+    eras = " ".join(f"when day >= date'{era[0]}' then {moved(*era)}" for era in reversed(ERAS))
+    date = bind(f"try_cast({iso} as date)", "day", f"coalesce({bind(f'case {eras} end', 'w', shown('w'))}, {m})")
 
-    # The country code, or at least the first digit, stays.
+    # A country code, or at least its first digit, stays.
     phone = bind(digits, "d", bind(
-        "least(10, length(d) - 1)", "k",
+        f"least(10, length(d) - if({m} like '+%', 1, 0))", "k",
         _refilled(m, f"concat(left(d, length(d) - k), {_digits_permuted('right(d, k)', key, 'phone')})")))
 
-    social = bind(digits, "d", _refilled(m, _digits_permuted("d", key, "social")))
+    # Areas 000 and 666, group 00 and serial 0000 are never issued; the other values change places.
+    issued = feistel("(n[0] - if(n[0] > 666, 2, 1)) * 99 + n[1] - 1", "n[2] - 1", f"{998 * 99}L", "9999L", key, "'social'")
+    shown_number = (
+        "concat_ws('-', lpad(p.l div 99 + if(p.l div 99 >= 665, 2, 1), 3, '0'), lpad(p.l % 99 + 1, 2, '0'), lpad(p.r + 1, 4, '0'))")
+    social = bind(f"transform(split({m}, '-'), x -> cast(x as bigint))", "n",
+                  f"if(n[0] in (0, 666) or n[1] = 0 or n[2] = 0, {m}, {bind(issued, 'p', shown_number)})")
 
     body = _digits_permuted("left(d, length(d) - 1)", key, "card")
     with_check = bind(body, "c", f"concat(c, pmod(-{_luhn_sum('c', 1)}, 10))")
-    card = bind(digits, "d", f"if({_luhn_sum('d', 0)} % 10 = 0, {_refilled(m, with_check)}, {m})")
+    # Whole groups of 13 to 19 digits with a valid check digit; where two overlap, the one nearer to the usual 16 digits.
+    edge = lambda i, before, after: f"concat(' ', {m}, ' ') rlike concat('^.{{', {i} - {before}, '}}{after}')"
+    spans = (
+        f"flatten(transform(filter(sequence(1, length({m}) - 12), i -> {edge('i', 1, '[ -][0-9]')}), a -> "
+        f"transform(filter(sequence(a + 12, least(a + 36, length({m}))), i -> {edge('i', 0, '[0-9][ -]')}), b -> "
+        f"struct(a, b, regexp_replace(substring({m}, a, b - a + 1), '[^0-9]', '') as d))))"
+    )
+    valid = f"filter(filter({spans}, x -> length(x.d) between 13 and 19), x -> {_luhn_sum('x.d', 0)} % 10 = 0)"
+    ranked = f"array_sort(transform({valid}, x -> struct(abs(length(x.d) - 16) as off, x.a, x.b, x.d)))"
+    apart = bind(ranked, "v", (
+        "array_sort(transform(aggregate(v, filter(v, x -> false), (c, x) -> "
+        "if(exists(c, y -> y.a <= x.b and x.a <= y.b), c, concat(c, array(x)))), x -> struct(x.a, x.b, x.d)))"))
+    changed = bind("x.d", "d", _refilled(f"substring({m}, x.a, x.b - x.a + 1)", with_check))
+    card = (
+        f"aggregate({apart}, named_struct('done', '', 'at', 0), (t, x) -> named_struct("
+        f"'done', concat(t.done, substring({m}, t.at + 1, x.a - t.at - 1), {changed}), 'at', x.b), "
+        f"t -> concat(t.done, substring({m}, t.at + 1)))"
+    )
 
     return (
         f"case when {m} like '%@%' then {mail} "
         f"when {m} rlike '^[0-9]{{1,3}}([.][0-9]{{1,3}}){{3}}$' then {address} "
         f"when {m} rlike '^([0-9]{{4}}-..-..|..[.]..[.]....|../../....)$' then {date} "
-        f"when {m} rlike '^[+(]' then {phone} "
+        f"when {m} rlike '^([+(]|[0-9]{{3}}[.-][0-9]{{3}}[.-][0-9]{{4}}$)' then {phone} "
         f"when {m} rlike '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' then {social} "
         f"else {card} end"
     )
@@ -135,7 +163,8 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
     """``docs`` with personal data in ``text_column`` replaced, and how many values were.
 
     ``key`` decides all pseudonyms; keep it secret and unchanged for tables that
-    must stay linked.  Null texts stay null with count 0.  A column named
+    must stay linked.  It is part of the query plan: where plans or event logs are
+    kept, hide it with Spark's ``spark.sql.redaction.string.regex``.  Null texts stay null with count 0.  A column named
     ``count_column`` is replaced.
     """
     text = f"`{text_column}`"

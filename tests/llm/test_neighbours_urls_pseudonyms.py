@@ -100,6 +100,36 @@ def test_telephone_numbers_end_before_the_next_number(spark):
     assert {f"{p} {o}": got[f"{p} {o}"] for p in phones for o in others} == {f"{p} {o}": f"{got[p]} {got[o]}" for p in phones for o in others}
 
 
+def test_card_numbers_are_found_between_other_numbers(spark):
+    """Public example numbers of three card kinds; what stands around them is made up and stays."""
+    cards = ["4111 1111 1111 1111", "4111111111111111", "5500-0000-0000-0004", "3782 822463 10005"]
+    around = ["{} 12/27", "{} 123", "{} 1234", "12 {}", "2024 {} 12/27", "no 7 {}", "{} 12/27 123", "{} 826", "({})"]
+    texts = cards + [a.format(c) for c in cards for a in around] + [f"{c} {d}" for c in cards for d in cards]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r.doc_id]: r.text for r in pseudonyms.pseudonymise(docs, "k").collect()}
+    assert all(got[c] != c and luhn(re.sub(r"\D", "", got[c])) for c in cards)
+    assert {a.format(c): got[a.format(c)] for c in cards for a in around} == {a.format(c): a.format(got[c]) for c in cards for a in around}
+    assert all(got[f"{c} {d}"] == f"{got[c]} {got[d]}" for c in cards for d in cards)
+
+
+def test_one_telephone_number_has_one_pseudonym(spark):
+    """Three notations of a made-up number."""
+    forms = ["+1 (826) 555-4081", "(826) 555-4081", "826-555-4081", "826.555.4081", "+1 826 555 4081"]
+    docs = spark.createDataFrame([(i, f"Call {t} now") for i, t in enumerate(forms)], "doc_id long, text string")
+    got = [re.sub(r"\D", "", r.text)[-10:] for r in pseudonyms.pseudonymise(docs, "k").collect()]
+    assert len(set(got)) == 1 and got[0] != "8265554081"
+
+
+def test_rare_dates_and_numbers_never_issued(spark):
+    texts = ["1850-03-01", "2150-12-31", "31.12.1899", "9999-12-31", "0001-01-01", "2100-05-31", "000-12-3456", "666-12-3456", "123-00-3456", "123-45-0000", "999-99-9999", "001-01-0001"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r.doc_id]: r.text for r in pseudonyms.pseudonymise(docs, "k").collect()}
+    never = {"000-12-3456", "666-12-3456", "123-00-3456", "123-45-0000"}
+    assert {t for t in texts if got[t] == t} == never
+    assert all(re.fullmatch(re.sub(r"\d", r"\\d", t.replace(".", r"\.")), got[t]) for t in texts)
+    assert pseudonyms.pseudonymise(docs.limit(0), "k").collect() == []
+
+
 def test_pseudonyms_are_a_permutation(spark):
     """No two values of a format share a pseudonym, and another key gives other ones."""
     docs = spark.range(3000).selectExpr(
