@@ -20,8 +20,9 @@ harmless tokens that pass it is reported as the network's ``false_alarms``.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -53,7 +54,7 @@ class ScanSettings:
     random keys, and of harmless tokens, that are put into the passages."""
 
     sample: int = 4_000
-    made: int = 3_000
+    made: int = 6_000
     before: int = 24
     inside: int = 40
     step: int = 8
@@ -95,10 +96,10 @@ def window(text: str, start: int, end: int, settings: ScanSettings, blank: bool
     return codes
 
 
-def windows(text: str, start: int, end: int, settings: ScanSettings) -> list[np.ndarray]:
+def windows(text: str, start: int, end: int, settings: ScanSettings) -> Iterator[np.ndarray]:
     """Windows over the whole of a token, however long it is; the last one ends with it."""
     last = max(start, end - settings.inside)
-    return [window(text, a, min(end, a + settings.inside), settings) for a in [*range(start, last, settings.step), last]]
+    return (window(text, a, min(end, a + settings.inside), settings) for a in chain(range(start, last, settings.step), [last]))
 
 
 class CharacterNetwork:
@@ -175,6 +176,14 @@ class CharacterNetwork:
     def is_secret(self, codes: np.ndarray) -> np.ndarray:
         return self.probabilities(self.logits(codes)) >= self.threshold
 
+    def secrets(self, spans: Iterable[tuple[str, int, int]], block: int = 4_096) -> list[int]:
+        """Which of ``spans`` (text, start, end), counted from 0, hold a window like a secret; ``block`` windows are read at once."""
+        pieces = ((k, w) for k, span in enumerate(spans) for w in windows(*span, self.settings))
+        found = set()
+        while part := list(islice(pieces, block)):
+            found.update(np.array([k for k, _ in part])[self.is_secret(np.stack([w for _, w in part]))].tolist())
+        return sorted(found)
+
 
 def random_key(rng: np.random.Generator) -> str:
     """16 to 64 random characters of an alphabet that keys use."""
@@ -186,17 +195,33 @@ def spoken_word(rng: np.random.Generator) -> str:
     return "".join(str(rng.choice(part)) for _ in range(rng.integers(1, 4)) for part in SYLLABLE)
 
 
+def _number(rng: np.random.Generator, longest: int = 13) -> str:
+    return "".join(rng.choice(list(DIGITS), rng.integers(1, longest)))
+
+
 def harmless_token(words: list[str], rng: np.random.Generator) -> str:
-    """A name, an address or a number as long as a key, made of ``words`` and others like them."""
-    number = str(rng.integers(10 ** rng.integers(1, 9)))
-    shape = rng.integers(6)
+    """An identifier that gives nothing away, as long as a key.
+
+    These are times, random ids in their usual notation, product numbers, and names of files, pages and classes made of ``words`` and
+    others like them, with numbers anywhere between them."""
+    shape = rng.integers(8)
     if shape == 0:  # numbers, such as a date and time
-        return "-".join(str(n) for n in rng.integers(1, 10_000, rng.integers(4, 8))) + "T" + number
-    chosen = [words[rng.integers(len(words))] if rng.random() < 0.5 else spoken_word(rng) for _ in range(rng.integers(3, 10))]
-    if shape == 1:
-        return "".join(w.capitalize() for w in chosen) + number
-    joined = "-_//"[shape - 2].join(chosen + [number])
-    return "//" + joined if shape == 5 else joined
+        return "-".join(_number(rng, 5) for _ in range(rng.integers(4, 8))) + "T" + _number(rng)
+    if shape == 1:  # a random id in groups of 8, 4, 4, 4 and 12
+        found = "-".join("".join(rng.choice(list(ALPHABETS[0]), n)) for n in (8, 4, 4, 4, 12))
+        return found.upper() if rng.random() < 0.2 else found
+    if shape == 2:  # a product number: short groups of capitals or digits
+        group = lambda: _number(rng, 9) if rng.random() < 0.6 else "".join(rng.choice(list(UPPER), rng.integers(1, 5)))
+        return "-_/"[rng.integers(3)].join(["".join(group() for _ in range(rng.integers(1, 3))) for _ in range(rng.integers(3, 7))])
+    chosen = [words[rng.integers(len(words))] if rng.random() < 0.5 else spoken_word(rng) for _ in range(rng.integers(2, 9))]
+    for _ in range(rng.integers(1, 4)):
+        chosen.insert(rng.integers(len(chosen) + 1), _number(rng))
+    if rng.random() < 0.3:
+        chosen = [w.upper() if rng.random() < 0.5 else w.capitalize() for w in chosen]
+    if shape == 3:
+        return "".join(w.capitalize() for w in chosen)
+    joined = "-_//"[shape - 4].join(chosen)
+    return "//" + joined if shape == 7 else joined
 
 
 def made_examples(passages: list[str], settings: ScanSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -210,7 +235,7 @@ def made_examples(passages: list[str], settings: ScanSettings) -> tuple[np.ndarr
         at = passage.index(" ", len(passage) // 3) + 1 if " " in passage[len(passage) // 3 :] else 0
         if i % 8 == 0:  # a key at the end of an address
             token = harmless_token(words, rng) + "/="[i // 8 % 2] + token
-        pieces = windows(passage[:at] + token + " " + passage[at:], at, at + len(token), settings)
+        pieces = list(windows(passage[:at] + token + " " + passage[at:], at, at + len(token), settings))
         codes.append(pieces[rng.integers(len(pieces)) if i % 2 else -1])
     return np.stack(codes), np.arange(2 * settings.made) % 2 == 0
 
@@ -263,12 +288,9 @@ def scan(
             found = [rule_findings(text) for text in batch]
             if model:
                 more = [(i, a, b) for i, text in enumerate(batch) for a, b in other_candidates(text, found[i])]
-                codes = [windows(batch.iloc[i], a, b, model.settings) for i, a, b in more]
-                first = np.cumsum([0, *map(len, codes)])[:-1]  # each candidate's first window
-                secrets = np.logical_or.reduceat(model.is_secret(np.concatenate(codes)), first) if codes else ()
-                for (i, a, b), secret in zip(more, secrets):
-                    if secret:
-                        found[i].append((a, 3, b))
+                for k in model.secrets((batch.iloc[i], a, b) for i, a, b in more):
+                    i, a, b = more[k]
+                    found[i].append((a, 3, b))
             yield pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans)] for spans in found])
 
     return docs.withColumn(findings_column, find(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))
