@@ -15,15 +15,20 @@ _MIN_MICROS = -62_135_596_800_000_000
 _MAX_MICROS = 253_402_300_799_999_999
 
 
-def as_of_literal(as_of: str) -> Column:
-    """The run instant as a timestamp literal (ISO text with zone)."""
-    return F.to_timestamp(F.lit(as_of))
+def run_instant(as_of: str | Column) -> Column:
+    """The run instant as a timestamp: ISO text with zone, or a column where rows belong to different runs."""
+    return as_of if isinstance(as_of, Column) else F.to_timestamp(F.lit(as_of))
 
 
-def posting_age(posted: Column, as_of: str) -> Column:
+def start_of_day(day: Column) -> Column:
+    """Midnight UTC of a date, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day) * 86_400)
+
+
+def posting_age(posted: Column, as_of: str | Column) -> Column:
     """Whole 24-hour periods from ``posted`` to ``as_of``; 0 when in the
     future; 999 when undated."""
-    diff = F.unix_micros(as_of_literal(as_of)) - F.unix_micros(posted)
+    diff = F.unix_micros(run_instant(as_of)) - F.unix_micros(posted)
     days = F.floor(diff / F.lit(MICROS_PER_DAY)).cast("int")
     return F.when(posted.isNull(), F.lit(rules.UNDATED_AGE)).otherwise(F.greatest(F.lit(0), days))
 

@@ -43,6 +43,11 @@ def _quoted(term: str) -> str:
     return "\\Q" + term.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
+def quoted_alternation(terms) -> str:
+    """One regex matching wherever the text contains any of ``terms`` literally."""
+    return "|".join(_quoted(t) for t in terms)
+
+
 def contains_any(text: Column, terms) -> Column:
     """True when any term is a plain (case-sensitive) substring of the text.
 
@@ -50,7 +55,7 @@ def contains_any(text: Column, terms) -> Column:
     terms = list(terms)
     if not terms:
         return F.lit(False)
-    return text.rlike("|".join(_quoted(t) for t in terms))
+    return text.rlike(quoted_alternation(terms))
 
 
 def first_contained(text: Column, terms, default=None) -> Column:
@@ -72,6 +77,8 @@ def first_pattern_pos(text: Column, patterns) -> Column:
 
     ``text`` should be a cheap reference (a column or bound variable)."""
     pats = list(patterns)
+    if not pats:
+        return F.lit(None).cast("int")
 
     def search(lo: int, hi: int) -> Column:
         if hi - lo == 1:
@@ -88,7 +95,7 @@ def evidence_at(text: Column, patterns, pos: Column, max_chars: int = 120) -> Co
     The pattern is picked from a literal array by position, so the plan holds
     one search expression rather than one branch per pattern; the regex is
     compiled only for rows that have a match."""
-    pats = F.array(*[F.lit(java_regex(p)) for p in patterns])
+    pats = F.array(*[F.lit(java_regex(p)) for p in patterns]).cast("array<string>")
     found = F.when(pos.isNotNull(), F.regexp_substr(text, F.element_at(pats, pos)))
     return F.substring(F.coalesce(found, F.lit("")), 1, max_chars)
 
@@ -98,6 +105,20 @@ def first_word_pos(text: Column, words) -> Column:
     return first_pattern_pos(text, [literal_word(w) for w in words])
 
 
+def matched_positions(text: Column, patterns, joined=alternation) -> Column:
+    """Array of the 1-based positions of all patterns that match, not of the first one only.
+
+    ``joined`` makes one regex of several patterns; `quoted_alternation` takes them literally."""
+    pats = list(patterns)
+    none = F.array().cast("array<int>")
+
+    def search(lo: int, hi: int) -> Column:
+        found = F.array(F.lit(lo + 1)) if hi - lo == 1 else F.concat(search(lo, (lo + hi) // 2), search((lo + hi) // 2, hi))
+        return F.when(text.rlike(joined(pats[lo:hi])), found).otherwise(none)
+
+    return search(0, len(pats)) if pats else none
+
+
 def matched_words(text: Column, words) -> Column:
     """Array of the listed words found as whole words, in list order.
 

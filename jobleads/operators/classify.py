@@ -54,7 +54,7 @@ def with_restriction(df: DataFrame, rules: R.RuleSet = R.DEFAULT_RULES) -> DataF
     the evidence; (b) else, unless the location holds a strong worldwide
     word, the first listed place named in the location as a whole word;
     (c) else unrestricted."""
-    places = F.array(*[F.lit(p) for p in rules.restricted_places])
+    places = F.array(*[F.lit(p) for p in rules.restricted_places]).cast("array<string>")
     step = df.select("*", restriction_text(F.col("m_title"), F.col("m_location"), F.col("m_desc_3500")).alias("__rtext"))
     step = step.select(
         "*", E.first_pattern_pos(F.col("__rtext"), rules.hard_restriction_patterns).alias("restriction_pattern_pos")

@@ -154,10 +154,14 @@ def ingest_ashby(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest_type(spark, folder, "ashby")
 
 
-def ingest_from(payloads: DataFrame, sources: DataFrame) -> DataFrame:
-    """Canonical postings of the enabled sources' responses."""
+def ingest_from(payloads: DataFrame, sources: DataFrame, request: tuple[str, ...] = FD.REQUEST) -> DataFrame:
+    """Canonical postings of the enabled sources' responses; of each ``request`` the highest attempt counts."""
+    return postings_from(FD.parsed(payloads.join(enabled(sources).select("source_seq"), "source_seq", "left_semi"), request), sources)
+
+
+def postings_from(p: DataFrame, sources: DataFrame) -> DataFrame:
+    """Canonical postings of parsed responses of enabled sources."""
     on = enabled(sources)
-    p = FD.parsed(payloads.join(on.select("source_seq"), "source_seq", "left_semi"))
     cat = on.select("source_seq", "company_name", "board", "title_format", "default_company", "default_location")
     raw = raw_postings_from(p, cat)
     return FD.canonical(raw, TB.catalog_facts(on))

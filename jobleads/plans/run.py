@@ -8,27 +8,31 @@ the one-row summary with its warnings, and returns the ranked leads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobleads.functions import dates as D
+from jobleads.operators import dedup as DD
 from jobleads.operators import identity as I
 from jobleads.operators import qualify as Q
+from jobleads.operators import rank as RK
 from jobleads.plans import ingest as IG
 from jobleads.plans import leads as L
 from jobleads.plans import report as RP
 from jobleads.session import cut_lineage, output_folder
+from jobleads.sources import feeds as FD
 from jobleads.sources import tables as TB
 
 AS_OF = Q.DEFAULT_AS_OF
 DEFAULT_RUN_DATE = "2024-01-31"
 
 
-def run_postings(payloads: DataFrame, sources: DataFrame) -> DataFrame:
+def run_postings(payloads: DataFrame, sources: DataFrame, request: tuple[str, ...] = FD.REQUEST) -> DataFrame:
     """Canonical postings of a run with their source's company facts.
 
     ``item_seq`` is the item's position within its response, so arrival order
     is (source_seq, request_seq, item_seq) as in the catalog and request order."""
-    postings = IG.ingest_from(payloads, sources)
+    postings = IG.ingest_from(payloads, sources, request)
     meta = I.merged_meta_struct(IG.enabled(sources))
     return postings.join(meta, "source_seq", "left").withColumnRenamed("item_pos", "item_seq")
 
@@ -72,3 +76,54 @@ def lead_run_to(
 def lead_run(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """The default run date, writing to the configured output folder."""
     return lead_run_to(spark, folder, output_folder(spark), DEFAULT_RUN_DATE, as_of)
+
+
+# Arrival order over several runs: unique across them, and the usual order within each.
+ARRIVAL_BY_RUN = ("run_date", *DD.ARRIVAL)
+
+
+def leads_by_run(payloads: DataFrame, sources: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """The ranked leads of every run date: run_date, lead_rank, the 22 lead columns and url_key.
+
+    All dates are worked out together.  Ages count to each date's midnight UTC.
+    Duplicates conflict within a date only: dates become part of the keys that leads are compared by."""
+    postings = run_postings(payloads, sources, ("run_date", *FD.REQUEST))
+    q = Q.qualified_leads(postings, suffixes, D.start_of_day(F.col("run_date")), keep=ARRIVAL_BY_RUN)
+    of_run = lambda key: F.concat_ws(" ", F.col("run_date").cast("string"), key)
+    q = cut_lineage(q.withColumns({"own_url_key": F.col("url_key"), "url_key": of_run("url_key"), "company_key": of_run("company_key")}))
+    kept = DD.greedy_dedup(q, ARRIVAL_BY_RUN)
+    ranked = RK.ordered_rank(kept, [F.col("run_date").asc(), *RK.final_order(DD.ARRIVAL)], "overall_rank")
+    before = ranked.groupBy("run_date").agg((F.min("overall_rank") - 1).alias("before"))
+    return ranked.join(before, "run_date").select(
+        "run_date", (F.col("overall_rank") - F.col("before")).cast("int").alias("lead_rank"), *Q.LEAD_COLUMNS,
+        F.col("own_url_key").alias("url_key"))
+
+
+def with_first_seen(listed: DataFrame) -> DataFrame:
+    """``listed`` (from `leads_by_run`) with what earlier lists held.
+
+    ``last_listed`` is the latest earlier date with a lead of the company, ``new_company`` tells that there is none,
+    and ``new_job`` that no earlier list held the job's URL key."""
+    earlier = Window.partitionBy("company_domain").orderBy("run_date")  # as long as there are run dates
+    companies = listed.select("company_domain", "run_date").distinct().withColumn("last_listed", F.lag("run_date").over(earlier))
+    jobs = listed.groupBy("url_key").agg(F.min("run_date").alias("first_date"))
+    return listed.join(companies, ["company_domain", "run_date"]).join(jobs, "url_key").select(
+        "run_date", "lead_rank", *Q.LEAD_COLUMNS, F.col("last_listed").isNull().alias("new_company"), "last_listed",
+        (F.col("first_date") == F.col("run_date")).alias("new_job"))
+
+
+def lead_history_to(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
+    """Backfill the lead list of every landed run date, write each as ``leads_<date>.csv``, and return them all.
+
+    A date whose responses give no lead gets a file with the header alone."""
+    payloads = TB.feed_payloads(spark, folder)
+    listed = cut_lineage(leads_by_run(payloads, TB.feed_sources(spark, folder), TB.domain_suffixes(spark, folder)))
+    # One row per calendar day of operation.
+    dates = [str(r[0]) for r in payloads.where("run_date is not null").select("run_date").distinct().collect()]
+    RP.export_leads_by_date(listed, out_folder, dates)
+    return with_first_seen(listed)
+
+
+def lead_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The lists of all run dates, written to the configured output folder, with what is new in each."""
+    return lead_history_to(spark, folder, output_folder(spark))

@@ -49,16 +49,19 @@ CANONICAL_COLUMNS = (
 # --- responses ---------------------------------------------------------------------
 
 
-def responses(payloads: DataFrame) -> DataFrame:
-    """One row per (source_seq, request_seq): the highest attempt.  Copies of an
+REQUEST = ("source_seq", "request_seq")
+
+
+def responses(payloads: DataFrame, request: tuple[str, ...] = REQUEST) -> DataFrame:
+    """One row per ``request``: the highest attempt.  Copies of an
     attempt are identical, so any of them stands for all."""
     # Only bodies that may hold postings are worth a shuffle.
     payloads = payloads.withColumn("body", F.when(F.col("status") == 200, F.col("body")))
-    cols = [c for c in payloads.columns if c not in ("source_seq", "request_seq")]
-    best = payloads.groupBy("source_seq", "request_seq").agg(
+    cols = [c for c in payloads.columns if c not in request]
+    best = payloads.groupBy(*request).agg(
         F.max_by(F.struct(*cols), F.col("attempt")).alias("r")
     )
-    return best.select("source_seq", "request_seq", "r.*")
+    return best.select(*request, "r.*")
 
 
 def _item_array(v: Column, type_col: Column) -> Column:
@@ -70,13 +73,13 @@ def _item_array(v: Column, type_col: Column) -> Column:
     return expr
 
 
-def parsed(payloads: DataFrame) -> DataFrame:
+def parsed(payloads: DataFrame, request: tuple[str, ...] = REQUEST) -> DataFrame:
     """Responses with their parsed body, validity, reason and item list.
 
     Adds ``usable``, ``items`` (item count; RemoteOK without its first element;
     null when not usable), ``reason`` and ``item_list`` (array of VARIANT items
     for JSON types, of structs for RSS in ``rss_items``)."""
-    r = responses(payloads)
+    r = responses(payloads, request)
     t = F.col("type")
     ok200 = F.col("status") == 200
     body_json = F.when(ok200 & t.isin(*JSON_TYPES), F.try_parse_json(F.col("body")))
