@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobleads.functions import text as T
-from jobleads.plans.ingest import enabled, ingest_from
-from jobleads.sources import feeds as FD
+from jobleads.plans.ingest import parsed_once, postings_from
 from jobleads.sources import tables as TB
 
 JOB = ("source_seq", "url_key")
@@ -113,6 +112,6 @@ def outages_from(responses: DataFrame, delivered: DataFrame) -> DataFrame:
 def source_outages(spark: SparkSession, folder: str) -> DataFrame:
     """When enabled sources delivered nothing for one or more runs in a row, and why."""
     payloads, sources = TB.feed_payloads(spark, folder), TB.feed_sources(spark, folder)
-    responses = FD.parsed(payloads.join(enabled(sources).select("source_seq"), "source_seq", "left_semi"))
-    delivered = ingest_from(payloads, sources).select("source_seq", "run_date")
+    responses = parsed_once(payloads, sources)
+    delivered = postings_from(responses, sources).select("source_seq", "run_date")
     return outages_from(responses.select("source_seq", "run_date", "reason"), delivered)

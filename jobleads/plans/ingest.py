@@ -5,9 +5,6 @@ Every public function takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +13,9 @@ from jobleads.functions import text as T
 from jobleads.operators import qualify as Q
 from jobleads.operators import rank as RK
 from jobleads.sources import feeds as FD
-from jobleads.session import output_folder
+from jobleads.session import output_folder, stored
 from jobleads.sources import tables as TB
+from jobleads.sources import versions as V
 
 AS_OF = Q.DEFAULT_AS_OF
 
@@ -167,29 +165,48 @@ def postings_from(p: DataFrame, sources: DataFrame) -> DataFrame:
     return FD.canonical(raw, TB.catalog_facts(on))
 
 
+def parsed_once(payloads: DataFrame, sources: DataFrame, request: tuple[str, ...] = FD.REQUEST) -> DataFrame:
+    """Parsed responses of the enabled sources, stored, so that postings, failures and counts come from one parse.
+
+    Bodies are kept only where they are of no use, to be looked at."""
+    p = FD.parsed(payloads.join(enabled(sources).select("source_seq"), "source_seq", "left_semi"), request)
+    return stored(p.withColumn("body", F.when(~F.col("usable"), F.col("body"))).drop("doc", "xml"))
+
+
+QUARANTINE_COLUMNS = ("source_seq", "request_seq", "run_date", "attempt", "status", "reason", "body")
+
+
 def write_ingest(payloads: DataFrame, sources: DataFrame, folder: str) -> tuple[str, str]:
     """Write canonical postings and quarantined responses, each by run date, as a new version under ``folder``.
 
-    Returns both paths.  A version holds all run dates of ``payloads`` and stands
-    in for every earlier one, so a rerun leaves no duplicates and no postings of a
-    date that now yields none.  Versions sort by the time they were begun; nothing is deleted."""
-    version = f"{folder.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    kept, aside = f"{version}/postings", f"{version}/quarantine"
-    ingest_from(payloads, sources).select(*FD.CANONICAL_COLUMNS).write.partitionBy("run_date").parquet(kept)
-    on = enabled(sources).select("source_seq")
-    bad = FD.parsed(payloads.join(on, "source_seq", "left_semi")).where(~F.col("usable"))
-    bad.select("source_seq", "request_seq", "run_date", "attempt", "status", "reason", "body").write.partitionBy("run_date").parquet(aside)
-    return kept, aside
+    Returns both paths.  The version becomes the current one of every run date
+    in ``payloads`` and of no other, see `current_postings`: a rerun of one date
+    leaves no duplicates, and no postings if the date now yields none."""
+    p, version = parsed_once(payloads, sources), V.new_version()
+    bad = p.where(~F.col("usable")).select(*QUARANTINE_COLUMNS)
+    postings = postings_from(p, sources).select(*FD.CANONICAL_COLUMNS)
+    paths = V.write_part_tables(folder, version, {"postings": postings, "quarantine": bad}, "run_date")
+    V.commit(payloads.sparkSession, folder, version, payloads.select("run_date"))
+    return paths["postings"], paths["quarantine"]
+
+
+POSTING_SCHEMA = (
+    "source_seq long, request_seq long, item_pos int, run_date date, source string, source_type string, trust_score int, "
+    "company string, title string, location string, url string, posted timestamp, posted_day date, description string, "
+    "job_type string, ats_job_id string"
+)
+
+
+def current_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings that the latest run of each date wrote under ``folder``."""
+    return V.read_current(spark, folder, "postings", POSTING_SCHEMA, "run_date")
 
 
 def payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every response of the enabled catalog and return the postings written."""
     out = f"{output_folder(spark)}/ingest"
     kept, _ = write_ingest(TB.feed_payloads(spark, folder), TB.feed_sources(spark, folder), out)
-    schema = "source_seq long, request_seq long, item_pos int, run_date date, source string, source_type string, trust_score int, " \
-        "company string, title string, location string, url string, posted timestamp, posted_day date, description string, " \
-        "job_type string, ats_job_id string"
-    return spark.read.schema(schema).parquet(kept).select(*FD.CANONICAL_COLUMNS)
+    return spark.read.schema(POSTING_SCHEMA).parquet(kept).select(*FD.CANONICAL_COLUMNS)
 
 
 def _location_value(t: str, j: F.Column):
@@ -308,13 +325,16 @@ def qualified_counts(postings: DataFrame, sources: DataFrame, suffixes: DataFram
 
 def stats_from(sources: DataFrame, payloads: DataFrame, suffixes: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Per stats name: attempts, successes, skips, errors, raw and qualified postings, last failure."""
+    p = parsed_once(payloads, sources)
+    return stats_of(p, sources, qualified_counts(postings_from(p, sources), enabled(sources), suffixes, as_of))
+
+
+def stats_of(p: DataFrame, sources: DataFrame, qual: DataFrame) -> DataFrame:
+    """Statistics of parsed responses ``p``; ``qual`` has the number ``qualified`` of each source_seq."""
     on = enabled(sources)
-    p = FD.parsed(payloads.join(on.select("source_seq"), "source_seq", "left_semi"))
     items = FD._json_items(p)
     bad = items.where(~F.col("is_object")).groupBy("source_seq").agg(F.count(F.lit(1)).alias("bad_items"))
-    postings = ingest_from(payloads, sources)
-    raw = postings.groupBy("source_seq").agg(F.count(F.lit(1)).alias("raw"))
-    qual = qualified_counts(postings, on, suffixes, as_of)
+    raw = postings_from(p, sources).groupBy("source_seq").agg(F.count(F.lit(1)).alias("raw"))
     per_entry = (
         on.select("source_seq", stats_name().alias("name"), "type")
         .join(raw, "source_seq", "left")

@@ -32,16 +32,23 @@ def run_postings(payloads: DataFrame, sources: DataFrame, request: tuple[str, ..
 
     ``item_seq`` is the item's position within its response, so arrival order
     is (source_seq, request_seq, item_seq) as in the catalog and request order."""
-    postings = IG.ingest_from(payloads, sources, request)
+    return with_company_facts(IG.ingest_from(payloads, sources, request), sources)
+
+
+def with_company_facts(postings: DataFrame, sources: DataFrame) -> DataFrame:
+    """``postings`` with ``company_meta``, the facts that the catalog has of their source."""
     meta = I.merged_meta_struct(IG.enabled(sources))
     return postings.join(meta, "source_seq", "left").withColumnRenamed("item_pos", "item_seq")
 
 
 def run_leads(payloads: DataFrame, sources: DataFrame, suffixes: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Ranked leads of a run: lead_rank plus the 22 lead columns."""
-    postings = run_postings(payloads, sources)
-    q = Q.qualified_leads(postings, suffixes, as_of, keep=("item_seq", "source_seq", "request_seq"))
-    ranked = L.ranked_from(L.kept_leads_from(q))
+    return ranked_leads_of(cut_lineage(Q.qualified_leads(run_postings(payloads, sources), suffixes, as_of, keep=DD.ARRIVAL)))
+
+
+def ranked_leads_of(q: DataFrame) -> DataFrame:
+    """``q``, the qualified leads of a run, without duplicates and in final order."""
+    ranked = L.ranked_from(DD.greedy_dedup(q))
     return ranked.select(F.col("lead_rank").cast("int").alias("lead_rank"), *Q.LEAD_COLUMNS)
 
 
@@ -58,15 +65,17 @@ def lead_run_to(
     sources = TB.feed_sources(spark, folder)
     suffixes = TB.domain_suffixes(spark, folder)
     payloads = TB.feed_payloads(spark, folder).where(F.col("run_date") == F.lit(run_date).cast("date"))
-    ranked = cut_lineage(run_leads(payloads, sources, suffixes, as_of))
+    # Responses are parsed once; the list, the statistics and the report all come from what that gave.
+    parsed = IG.parsed_once(payloads, sources)
+    postings = with_company_facts(IG.postings_from(parsed, sources), sources)
+    q = cut_lineage(Q.qualified_leads(postings, suffixes, as_of, keep=DD.ARRIVAL))
+    ranked = cut_lineage(ranked_leads_of(q))
     RP.export_leads(ranked, out_folder, run_date)
 
-    stats = IG.stats_from(sources, payloads, suffixes, as_of)
+    stats = IG.stats_of(parsed, sources, q.groupBy("source_seq").agg(F.count(F.lit(1)).alias("qualified")))
     stats.coalesce(1).write.mode("overwrite").parquet(f"{out_folder}/source_stats/run_date={run_date}")
 
-    postings = run_postings(payloads, sources).select(
-        F.struct("source_seq", "request_seq", "item_seq").alias("item_seq"), "source_seq"
-    )
+    postings = postings.select(F.struct(*DD.ARRIVAL).alias("item_seq"), "source_seq")
     summary = RP.summary_from(postings, ranked)
     report = summary.crossJoin(RP.warnings_from(summary))
     report.coalesce(1).write.mode("overwrite").parquet(f"{out_folder}/run_summary/run_date={run_date}")

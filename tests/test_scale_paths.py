@@ -49,6 +49,31 @@ def test_ingest_writes_postings_and_quarantine_by_run_date(spark, small_folder,
     assert good.join(bad, key, "left_semi").isEmpty()
 
 
+def test_rerun_of_one_date_replaces_that_date_only(spark, data_root, tmp_path):
+    folder, out = f"{data_root}/sf0.01", str(tmp_path)
+    payloads, sources = TB.feed_payloads(spark, folder), TB.feed_sources(spark, folder)
+    rows = lambda df: sorted(tuple(r) for r in df.select("run_date", "source_seq", "request_seq", "item_pos", "title").collect())
+    ingest.write_ingest(payloads, sources, out)
+    whole = rows(ingest.current_postings(spark, out))
+    assert whole == rows(ingest.ingest_from(payloads, sources))
+    busiest = max({r[0] for r in whole}, key=[r[0] for r in whole].count)
+    day = payloads.where(F.col("run_date") == F.lit(busiest))
+    # The date is run again: first with half its responses, then when all of them failed, then as it was.
+    for changed in (day.where("request_seq % 2 = 0"), day.withColumn("status", F.lit(500)), day):
+        ingest.write_ingest(changed, sources, out)
+        assert rows(ingest.current_postings(spark, out)) == sorted(
+            [r for r in whole if r[0] != busiest] + rows(ingest.ingest_from(changed, sources)))
+    assert rows(ingest.current_postings(spark, out)) == whole
+
+
+def test_responses_are_parsed_once(spark, small_folder):
+    """Statistics and postings read stored results; only what stores them parses."""
+    payloads, sources = TB.feed_payloads(spark, small_folder), TB.feed_sources(spark, small_folder)
+    parses = lambda df: len(re.findall("parse_json|from_xml|xmltostructs", df._jdf.queryExecution().optimizedPlan().toString().lower()))
+    assert parses(ingest.ingest_from(payloads, sources)) > 0
+    assert parses(ingest.stats_from(sources, payloads, TB.domain_suffixes(spark, small_folder))) == 0
+
+
 def test_broken_rss_is_malformed(spark, small_folder):
     # Responses made up for the test.
     item = "<item><title>Acme: Engineer</title><link>https://a.example/1</link></item>"
