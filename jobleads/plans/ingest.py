@@ -94,9 +94,9 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return TB.feed_sources(spark, folder).select(*cols)
 
 
-def raw_postings_from(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+def raw_postings_from(parsed: DataFrame, catalog: DataFrame, all_pages: bool = False) -> DataFrame:
     """Raw postings of every usable response, all nine formats."""
-    j = FD.json_postings(parsed, catalog)
+    j = FD.json_postings(parsed, catalog, all_pages)
     r = FD.rss_postings(parsed, catalog)
     return j.unionByName(r)
 
@@ -157,11 +157,11 @@ def ingest_from(payloads: DataFrame, sources: DataFrame, request: tuple[str, ...
     return postings_from(FD.parsed(payloads.join(enabled(sources).select("source_seq"), "source_seq", "left_semi"), request), sources)
 
 
-def postings_from(p: DataFrame, sources: DataFrame) -> DataFrame:
-    """Canonical postings of parsed responses of enabled sources."""
+def postings_from(p: DataFrame, sources: DataFrame, all_pages: bool = False) -> DataFrame:
+    """Canonical postings of parsed responses of enabled sources; for ``all_pages`` see `feeds.json_postings`."""
     on = enabled(sources)
     cat = on.select("source_seq", "company_name", "board", "title_format", "default_company", "default_location")
-    raw = raw_postings_from(p, cat)
+    raw = raw_postings_from(p, cat, all_pages)
     return FD.canonical(raw, TB.catalog_facts(on))
 
 

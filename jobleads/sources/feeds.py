@@ -253,20 +253,28 @@ def _mapping(t: str, j: Column, src: Column) -> dict:
     return m
 
 
-def json_postings(p: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Raw postings of all usable JSON responses (object items only).
+def before_empty_page(rows: DataFrame, p: DataFrame) -> DataFrame:
+    """``rows`` without what arbeitnow pages hold from the first usable page on whose list is empty.
 
-    Arbeitnow keeps only items with a truthy ``remote`` and pages before the
-    first usable page whose list is empty (per source and run date)."""
-    items = _json_items(p).where("is_object")
+    That page is looked up in the responses ``p`` by source and run date."""
     cut = (
         p.where(F.col("usable") & (F.col("type") == "arbeitnow_api") & (F.col("items") == 0))
         .groupBy("source_seq", "run_date")
         .agg(F.min("request_seq").alias("stop_at"))
     )
-    items = items.join(cut, ["source_seq", "run_date"], "left")
     before_stop = F.col("stop_at").isNull() | (F.col("request_seq") < F.col("stop_at"))
-    items = items.where((F.col("type") != "arbeitnow_api") | before_stop)
+    return rows.join(cut, ["source_seq", "run_date"], "left").where((F.col("type") != "arbeitnow_api") | before_stop).drop("stop_at")
+
+
+def json_postings(p: DataFrame, catalog: DataFrame, all_pages: bool = False) -> DataFrame:
+    """Raw postings of all usable JSON responses (object items only).
+
+    Arbeitnow keeps only items with a truthy ``remote``, and pages before the
+    first empty one.  With ``all_pages`` those after it stay, for callers that
+    don't know all pages yet."""
+    items = _json_items(p).where("is_object")
+    if not all_pages:
+        items = before_empty_page(items, p)
     remote = F.try_variant_get(F.col("item"), "$.remote", "variant")
     items = items.where((F.col("type") != "arbeitnow_api") | ~vempty(remote))
     items = items.join(catalog, "source_seq", "left")

@@ -11,14 +11,13 @@ checkpoint folder.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from jobleads.operators import qualify as Q
 from jobleads.plans import leads as L
-from jobleads.session import ensure_checkpoint_dir
 from jobleads.sources import tables as TB
+from jobleads.sources.versions import exists as _table_exists
+from jobleads.streaming.landed import landed_stream, stream_folder
 
 AS_OF = Q.DEFAULT_AS_OF
 STREAM_COLUMNS = (
@@ -27,12 +26,6 @@ STREAM_COLUMNS = (
 )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def upsert_new_keys(batch: DataFrame, target: str, key: str = "item_seq") -> None:
     """Append the rows of ``batch`` whose ``key`` is not yet in the table at ``target``."""
     spark = batch.sparkSession
@@ -52,13 +45,7 @@ def start_qualified_stream(
     files_per_batch: int = 100,
 ):
     """Start the stream; returns the running query."""
-    schema = TB.read_table(spark, folder, "job_postings").schema
-    # A pattern, because a stream takes a plain path for a folder and the table may be one file.
-    source = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder.rstrip('/')}/job_postings.parque[t]")
-    )
+    source = landed_stream(spark, folder, "job_postings", files_per_batch)
     suffixes = TB.domain_suffixes(spark, folder)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -75,8 +62,7 @@ def qualified_leads_stream(spark: SparkSession, folder: str, as_of: str = AS_OF)
 
     ``jobleads.stream.dir`` names the folder of its table and progress; a later
     call with the same folder goes on where this one ended.  Without it each call starts anew."""
-    base = spark.conf.get("jobleads.stream.dir", None)
-    base = base or ensure_checkpoint_dir(spark).rstrip("/") + f"/qualified_stream_{uuid.uuid4().hex}"
+    base = stream_folder(spark, "qualified_leads")
     target, checkpoint = f"{base}/table", f"{base}/checkpoint"
     query = start_qualified_stream(spark, folder, target, checkpoint, as_of)
     query.awaitTermination()
