@@ -40,10 +40,12 @@ def similar_title_pairs(groups: DataFrame) -> DataFrame:
     """Pairs of distinct title keys a < b in the same block with similarity >= 92.
 
     Two titles of n characters together may differ by 2n/25 insertions and
-    deletions at most.  Cut the longer one into one part more than that, and some
-    part stands unchanged in the shorter one, moved by no more places than there
-    are changes.  Titles are joined on such parts, so a large block is not
-    compared all with all."""
+    deletions at most.  Cut the longer one into one part more than that.  Take the
+    first part before whose end there are fewer changes than parts: it is
+    unchanged, before it there is exactly one change for each part, and after it
+    what is left of them.  Each change moves it by one place, so few places in the
+    shorter title need a look.  Titles are joined on such parts, so a large block
+    is not compared all with all."""
     g = groups.select(*GROUP).distinct().withColumn("len", F.length("title_key"))
     lengths = {"shorter": "sequence(cast(ceil(len * 23 / 27) as int), len)", "longer": "sequence(len, cast(floor(len * 27 / 23) as int))"}
     parts = "explode(sequence(0, changes)) as part"
@@ -54,12 +56,17 @@ def similar_title_pairs(groups: DataFrame) -> DataFrame:
         *BLOCK, "title_b", "len_a", "len_b", "part", f"substring(title_b, {begin} + 1, {end} - {begin}) as text")
     short = with_changes(g.select(*BLOCK, F.col("title_key").alias("title_a"), F.col("len").alias("len_a"), F.expr(f"explode({lengths['longer']}) as len_b")))
     short = short.selectExpr(*BLOCK, "title_a", "len_a", "len_b", "changes", parts).selectExpr(
-        "*", "explode(sequence(-changes, changes)) as moved").where(f"{begin} + moved >= 0 and {end} + moved <= len_a")
+        "*", "explode(sequence(-part, part, 2)) as moved").where(
+        f"abs(len_a - len_b - moved) <= changes - part and {begin} + moved >= 0 and {end} + moved <= len_a")
     short = short.selectExpr(*BLOCK, "title_a", "len_a", "len_b", "part", f"substring(title_a, {begin} + moved + 1, {end} - {begin}) as text")
     cand = short.join(long, [*BLOCK, "len_a", "len_b", "part", "text"]).where(
         (F.col("len_a") < F.col("len_b")) | (F.col("title_a") < F.col("title_b")))
-    cand = cand.where("title_a <> title_b").select(*BLOCK, "title_a", "title_b", "len_a", F.col("len_b").alias("len")).distinct()
-    n = F.col("len_a") + F.col("len")
+    return _verified(cand.where("title_a <> title_b").select(*BLOCK, "title_a", "title_b").distinct(), BLOCK)
+
+
+def _verified(cand: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Candidate pairs with similarity >= 92, the smaller title first."""
+    n = F.length("title_a") + F.length("title_b")
     # Levenshtein bound: pairs whose distance already exceeds 2n/25 cannot match.
     lev = F.levenshtein(F.col("title_a"), F.col("title_b"))
     cand = cand.withColumn("lev", lev).where(F.col("lev") * 25 <= n * 2)
@@ -69,13 +76,36 @@ def similar_title_pairs(groups: DataFrame) -> DataFrame:
     lo = F.least("title_a", "title_b")
     hi = F.greatest("title_a", "title_b")
     return matched.select(
-        *BLOCK,
+        *keep,
         lo.alias("title_a"),
         hi.alias("title_b"),
         SIM.similarity_score(F.col("lcs"), F.col("title_a"), F.col("title_b")).alias("similarity"),
     )
 
 
+# Sixteen bands of three hashes: of titles just similar enough, at least nine in ten pairs share a band.
+BANDS, BAND_HASHES = 16, 3
+
+
+def approx_similar_pairs(titles: DataFrame) -> DataFrame:
+    """Most pairs of similar titles (column ``title_key``) over all blocks: title_a < title_b and their similarity.
+
+    Titles are compared where all MinHashes of one band of their letter pairs
+    agree.  Buckets are split by length: similar titles differ little in it, so
+    each title meets only those of the few lengths from its own up."""
+    t = titles.select("title_key").where("title_key <> ''").distinct()
+    pairs = "transform(sequence(1, greatest(length(title_key) - 1, 1)), i -> substring(title_key, i, 2))"
+    smallest = ", ".join(f"array_min(transform(pairs, p -> xxhash64(p, band * {BAND_HASHES} + {k})))" for k in range(BAND_HASHES))
+    keyed = t.withColumn("pairs", F.expr(pairs)).select(
+        "title_key", F.length("title_key").alias("len"),
+        F.expr(f"posexplode(transform(sequence(0, {BANDS - 1}), band -> xxhash64({smallest})))").alias("band", "bucket"))
+    longer = keyed.select("band", "bucket", "len", F.col("title_key").alias("title_b"))
+    shorter = keyed.select("band", "bucket", F.col("title_key").alias("title_a"), F.col("len").alias("len_a"),
+                           F.expr("explode(sequence(len, cast(floor(len * 27 / 23) as int)))").alias("len"))
+    met = shorter.join(longer, ["band", "bucket", "len"]).where((F.col("len_a") < F.col("len")) | (F.col("title_a") < F.col("title_b")))
+    return _verified(met.select("title_a", "title_b").distinct(), ())
+
+
 def _neighbour_edges(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Symmetric title-group edges plus a self edge per group: (block, t1, t2)."""
     fwd = pairs.select(*BLOCK, F.col("title_a").alias("t1"), F.col("title_b").alias("t2"))

@@ -7,12 +7,16 @@ fetches its texts by ``item_seq``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobleads.functions import text as T
 from jobleads.plans.ingest import parsed_once, postings_from
+from jobleads.session import ensure_checkpoint_dir
 from jobleads.sources import tables as TB
+from jobleads.sources import versions as V
 
 JOB = ("source_seq", "url_key")
 CONTENT = ("company", "title", "location", "description")
@@ -34,6 +38,19 @@ def jobs_by_run(postings: DataFrame) -> DataFrame:
         F.max(F.struct("landed_at", "item_seq")).alias("newest"), F.count(F.lit(1)).alias("postings"))
 
 
+JOBS_BY_RUN = "source_seq long, url_key string, run_date date, newest struct<landed_at: timestamp, item_seq: long>, postings long"
+
+
+def merge_landed(postings: DataFrame, folder: str) -> DataFrame:
+    """Put the run dates of ``postings`` into the stored table of jobs under ``folder``, in place of earlier results for them.
+
+    Returns the whole table.  Only the dates in ``postings`` are worked out; they must be complete."""
+    spark, version = postings.sparkSession, V.new_version()
+    V.write_part_tables(folder, version, {"jobs": jobs_by_run(postings)}, "run_date")
+    V.commit(spark, folder, version, postings.select("run_date"))
+    return V.read_current(spark, folder, "jobs", JOBS_BY_RUN, "run_date")
+
+
 def merge_runs(current: DataFrame, landed: DataFrame) -> DataFrame:
     """``current`` with the run dates of ``landed`` (both from :func:`jobs_by_run`) put in place of any earlier result for them."""
     return current.join(landed.select("run_date").distinct(), "run_date", "left_anti").unionByName(landed)
@@ -52,9 +69,13 @@ def latest_from(runs: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def latest_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest version of each job per source, when it was first seen and how many versions landed."""
+    """The latest version of each job per source, when it was first seen and how many versions landed.
+
+    All landed run dates are merged into a table of jobs, kept in
+    ``jobleads.jobs.dir`` or else made anew; a daily job calls `merge_landed` with the new date."""
     postings = TB.job_postings(spark, folder)
-    return latest_from(jobs_by_run(postings), postings)
+    table = spark.conf.get("jobleads.jobs.dir", None) or f"{ensure_checkpoint_dir(spark).rstrip('/')}/jobs_{uuid.uuid4().hex}"
+    return latest_from(merge_landed(postings, table), postings)
 
 
 def _numbered_runs(runs: DataFrame) -> DataFrame:

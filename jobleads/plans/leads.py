@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobleads import rules as R
+from jobleads.functions import text as T
 from jobleads.operators import dedup as DD
 from jobleads.operators import qualify as Q
 from jobleads.operators import rank as RK
@@ -71,6 +72,11 @@ def similar_titles(spark: SparkSession, folder: str, as_of: str = AS_OF) -> Data
     return DD.similar_title_pairs(q.select(*DD.GROUP))
 
 
+def approx_similar_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar title keys (ratio >= 92) across all postings, whatever the company; about one pair in twenty may be missed."""
+    return DD.approx_similar_pairs(TB.job_postings(spark, folder).select("title").distinct().select(T.title_key(F.col("title")).alias("title_key")))
+
+
 def kept_leads_from(q: DataFrame) -> DataFrame:
     """Qualified leads surviving greedy dedup (all columns of ``q``)."""
     return DD.greedy_dedup(cut_lineage(q))

@@ -48,6 +48,14 @@ def test_run_dates_merge_in_any_order_and_again(spark, landed):
     assert sorted(merged.select(whole.columns).collect()) == sorted(whole.collect())
 
 
+def test_stored_jobs_take_one_date_after_the_other(spark, landed, tmp_path):
+    _, postings, _ = landed
+    whole = history.jobs_by_run(postings)
+    for part in ("run_date < '2024-01-15' and item_seq % 2 = 0", "run_date >= '2024-01-10'", "run_date < '2024-01-15'"):
+        stored = history.merge_landed(postings.where(part), str(tmp_path))  # the last one puts right what the first left out
+    assert sorted(stored.select(whole.columns).collect()) == sorted(whole.collect())
+
+
 def test_posting_history(spark, landed):
     folder, _, rows = landed
     runs = defaultdict(set)

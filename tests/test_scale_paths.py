@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from jobleads.operators.components import connected_components
-from jobleads.operators.dedup import similar_title_pairs
+from jobleads.operators.dedup import approx_similar_pairs, similar_title_pairs
 from jobleads.plans import ingest, leads
 from jobleads.sources import feeds
 from jobleads.sources import tables as TB
@@ -108,6 +108,25 @@ def test_similar_titles_equal_brute_force(spark):
     assert got == {(a, b) for a in titles for b in titles if a < b and ratio(a, b) >= 92}
 
 
+def test_approximate_pairs_find_nine_in_ten(spark):
+    """Variants of made-up titles with one to three letters changed, over many companies."""
+    rng = random.Random(5)
+    words = "backend platform data senior engineer developer cloud python react reliability security mobile analytics infrastructure".split()
+    titles = set()
+    for _ in range(400):
+        title = " ".join(rng.sample(words, rng.randrange(2, 6)))
+        titles.add(title)
+        for _ in range(rng.randrange(1, 4)):
+            at = rng.randrange(len(title))
+            title = title[:at] + rng.choice(["", "x", "s "]) + title[at + rng.randrange(2) :]
+            titles.add(title)
+    df = spark.createDataFrame([("one", "f", t) for t in titles], "company_key string, role_family string, title_key string")
+    exact = {(r.title_a, r.title_b, r.similarity) for r in similar_title_pairs(df).collect()}
+    found = [(r.title_a, r.title_b, r.similarity) for r in approx_similar_pairs(df.unionByName(df)).collect()]
+    assert len(found) == len(set(found)) and set(found) <= exact and len(exact) > 300
+    assert len(found) >= 0.9 * len(exact)
+
+
 def test_large_block_of_titles_is_not_compared_all_with_all(spark):
     titles = spark.range(20_000).selectExpr("'board.example' as company_key", "'f' as role_family", "left(sha2(cast(id as string), 256), 30) as title_key")
     assert similar_title_pairs(titles).count() == 0
