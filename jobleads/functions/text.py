@@ -5,7 +5,7 @@ All functions take and return ``Column`` objects made of Spark's built-in functi
 
 from __future__ import annotations
 
-from html.entities import html5
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,12 +33,9 @@ _UNCLOSED = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|" + "|".join(n for n in html5
 # Numbers 128 to 159 name Windows-1252 characters, not the control characters they would be.
 _CONTROLS = "".join(map(chr, range(0x80, 0xA0)))
 _WINDOWS = "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in range(0x80, 0xA0))
-# Names that HTML 5 added for plain signs found in postings.
-_SIGNS = (
-    "apos", "ast", "bsol", "check", "checkmark", "colon", "comma", "commat", "cross", "dash", "dollar", "equals", "excl",
-    "hyphen", "lbrack", "lowbar", "lpar", "NewLine", "num", "percnt", "period", "phone", "plus", "quest", "rbrack", "rpar",
-    "semi", "sol", "star", "starf", "Tab", "verbar",
-)
+# What the names that HTML 5 added or changed stand for.  An ampersand is written as an entity, so that what follows it isn't decoded twice.
+_HTML4 = {f"{name};": chr(code) for name, code in name2codepoint.items()}
+_ADDED = {f"&{n}": "&amp;" if value == "&" else value for n, value in html5.items() if n.endswith(";") and _HTML4.get(n) != value}
 
 
 def collapse_whitespace(c: Column) -> Column:
@@ -47,18 +44,18 @@ def collapse_whitespace(c: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode HTML entities: the names of HTML 4 and common ones of HTML 5, and
-    numbers, with or without the closing semicolon where HTML allows that.
+    """Decode HTML entities: all names of HTML 5, and numbers, with or without
+    the closing semicolon where HTML allows that.
 
     The codec shipped with Spark does most of it; it returns text without
     entities as it is and never fails on a non-null string."""
     closed = F.regexp_replace(c, _UNCLOSED, "&$1;")
     table = lambda values: F.split(F.lit("\0".join(values)), "\0")
-    signs = F.map_from_arrays(table(f"&{n};" for n in _SIGNS), table(html5[f"{n};"] for n in _SIGNS))
+    added = F.map_from_arrays(table(_ADDED), table(_ADDED.values()))
     named = F.aggregate(
-        F.array_distinct(F.regexp_extract_all(closed, F.lit("&(?:" + "|".join(_SIGNS) + ");"), F.lit(0))),
+        F.array_distinct(F.regexp_extract_all(closed, F.lit("&[A-Za-z][A-Za-z0-9]*;"), F.lit(0))),
         closed,
-        lambda text, name: F.replace(text, name, signs[name]),
+        lambda text, name: F.replace(text, name, F.coalesce(added[name], name)),
     )
     decoded = F.call_function(
         "try_reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), named

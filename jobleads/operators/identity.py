@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from jobleads.functions import text as T
 
-LONGEST_SUFFIX = 3  # labels
+def longest_suffix(suffixes: DataFrame) -> int:
+    """Labels of the longest listed suffix."""
+    return suffixes.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 0
 
 
-def with_domain(df: DataFrame, host_col: str, out_col: str, suffixes: DataFrame) -> DataFrame:
+def with_domain(df: DataFrame, host_col: str, out_col: str, suffixes: DataFrame, longest: int | None = None) -> DataFrame:
     """``df`` with the registered domain of a host: the label before the longest
     listed suffix, a dot and the suffix; '' when the host is empty, unlisted or a bare suffix.
 
-    The host's last one, two and three labels are looked up in the suffix list,
-    which Spark broadcasts while it is small."""
+    The host's last label, last two labels and so on, up to ``longest``, are
+    looked up in the suffix list, which Spark broadcasts while it is small."""
     host = F.col(host_col)
+    longest = longest_suffix(suffixes) if longest is None else longest
     listed = suffixes.select(F.lower("suffix").alias("__suffix")).distinct()
     domain, found = F.lit(""), []
-    for n in range(1, LONGEST_SUFFIX + 1):
+    for n in range(1, longest + 1):
         hit = f"__suffix_{n}"
         found.append(hit)
         df = df.join(listed.withColumnRenamed("__suffix", hit), F.substring_index(host, ".", -n) == F.col(hit), "left")
@@ -85,7 +88,9 @@ def company_identity(df: DataFrame, suffixes: DataFrame, meta_col: str = "compan
         T.url_host(F.coalesce(meta.getField("company_website"), F.lit(""))).alias("__web_host"),
         T.url_host(F.col("url_c")).alias("__url_host"),
     )
-    step = with_domain(with_domain(step, "__web_host", "__web_domain", suffixes), "__url_host", "__url_domain", suffixes)
+    longest = longest_suffix(suffixes)
+    for part in ("web", "url"):
+        step = with_domain(step, f"__{part}_host", f"__{part}_domain", suffixes, longest)
     domain = F.coalesce(
         nonempty(meta.getField("company_domain")),
         nonempty(F.col("__web_domain")),
