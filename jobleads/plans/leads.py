@@ -48,7 +48,8 @@ def priority_order() -> list:
 
 def dedup_priority(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """1-based rank of every qualified lead in dedup priority order."""
-    q = qualified(spark, folder, as_of).select("item_seq", "icp_score", "company", *ARRIVAL[:2])
+    # Ordering reads its input twice, so only the stored keys are ordered.
+    q = cut_lineage(qualified(spark, folder, as_of).select("item_seq", "icp_score", "company", *ARRIVAL[:2]))
     r = RK.ordered_rank(q, priority_order(), "priority")
     return r.select("item_seq", F.col("priority").cast("long").alias("priority"))
 

@@ -200,7 +200,10 @@ def gate_outcomes(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataF
 
 
 def attach_company_meta(spark: SparkSession, folder: str) -> DataFrame:
-    """Each posting's company facts, taken from its catalog entry (never by company name)."""
+    """Each posting's company facts, taken from its catalog entry (never by company name).
+
+    Without facts in the entry the copied fields are null; domain and website are
+    then the entry's own, or ''."""
     meta = I.source_meta(TB.feed_sources(spark, folder))
     items = _postings(spark, folder).select("item_seq", "source_seq").dropDuplicates(["item_seq"])
     j = items.join(meta, "source_seq", "left")
