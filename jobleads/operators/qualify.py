@@ -90,6 +90,12 @@ def short_fields(df: DataFrame, as_of: str = DEFAULT_AS_OF, rules: R.RuleSet = R
     )
 
 
+def with_facts(df: DataFrame, rules: R.RuleSet = R.DEFAULT_RULES) -> DataFrame:
+    """``df`` (from `short_fields`) with what follows from ``company_meta`` worked out anew, after that has changed."""
+    step = df.withColumn("company_headcount_bucket", S.headcount_bucket(F.col("company_meta")))
+    return step.withColumn("headcount_ok", ~F.col("company_headcount_bucket").isin(*rules.excluded_headcount))
+
+
 def description_fields(df: DataFrame) -> DataFrame:
     """Cleaned description and its lower-cased prefixes at each budget.
 

@@ -3,6 +3,7 @@
 import random
 
 from jobleads.operators import dedup as DD
+from jobleads.plans import impact
 
 TITLES = [
     "backend engineer", "backend engineer i", "backend engineers", "backend engineer go", "frontend engineer",
@@ -93,3 +94,23 @@ def test_title_drop_does_not_claim_url(spark):
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     assert sorted(r.item_seq for r in DD.greedy_dedup(df).collect()) == [1, 3]
+
+
+def test_impact_of_each_source_equals_leaving_it_out(spark):
+    """Also where sources displace each other's leads, and where a company stays in the list by another source."""
+    rng = random.Random(11)
+    for n in (12, 60):
+        rows = [r | {"company_domain": r["company"].lower(), "source_seq": rng.randint(1, 5)} for r in _random_rows(rng, n)]
+        names = list(rows[0])
+        types = {"item_seq": "long", "source_seq": "long", "request_seq": "long", "icp_score": "int"}
+        df = spark.createDataFrame([tuple(r[c] for c in names) for r in rows], ", ".join(f"{c} {types.get(c, 'string')}" for c in names))
+        found = {r.source_seq: (r.qualified, r.listed, r.revived or 0, r.displaced or 0, r.lost_companies or 0) for r in impact.source_impact_from(df).collect()}
+        by_item = {r["item_seq"]: r for r in rows}
+        now = set(_sequential(rows))
+        companies = lambda items: {by_item[i]["company_domain"] for i in items}
+        expected = {}
+        for source in {r["source_seq"] for r in rows}:
+            own = {r["item_seq"] for r in rows if r["source_seq"] == source}
+            then = set(_sequential([r for r in rows if r["item_seq"] not in own]))
+            expected[source] = (len(own), len(own & now), len(then - now), len(now - then - own), len(companies(now) - companies(then)))
+        assert found == expected

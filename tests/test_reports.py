@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import types as T
 
-from jobleads.plans import ingest, leads, postings, report
+from jobleads.plans import catalog, ingest, leads, postings, report
 from jobleads.sources import tables as TB
 
 DAY = date(2024, 1, 31)
@@ -130,3 +130,43 @@ def test_priority_duplicates_and_run_figures(spark, folder):
     assert tuple(figures) == (7, 4, 3, 1, 3, 4)
     (flags,) = report.run_warnings(spark, folder).collect()
     assert (flags.low_source_diversity, flags.no_top_tier) == (True, False)
+
+
+def test_employers_to_add_and_facts_to_share(spark, folder):
+    got = {r.employer_key: tuple(r)[1:] for r in catalog.catalog_candidates(spark, folder).collect()}
+    assert got == {
+        "acme": ("Acme", 3, 2, DAY, ["backend", "data engineering", "devops"], "https://jobs.acme.co.example/1"),
+        "bolt": ("Bolt", 1, 1, DAY, ["backend"], "https://JOBS.acme.co.example/1/?a=b"), "zed": ("Zed Ltd.", 1, 1, DAY, ["data engineering"], "https://nowhere"),
+    }
+
+
+def test_enrichment(spark, folder, tmp_path):
+    """The board of the same employer gives its facts to postings without any."""
+    out = str(tmp_path)
+    rows = TB.job_postings(spark, folder).where("item_seq in (1, 3, 6)").selectExpr("* except (company)", "if(item_seq = 3, 'LEVBOARD, Inc.', 'levboard') as company")
+    rows.write.parquet(f"{out}/job_postings.parquet")
+    for name in ("feed_sources", "domain_suffixes"):
+        TB.read_table(spark, folder, name).write.parquet(f"{out}/{name}.parquet")
+    got = sorted(map(tuple, catalog.lead_enrichment(spark, out).collect()))
+    # Number 3 is a junior role; number 6 has facts of its own.  The headcount lifts number 1 by 15 points, country and kind by 15 more.
+    assert got == [(1, 3, "B_VOLUME", "A_STRICT", 100, "lev.example"), (3, 3, "", "", 100, "lev.example")]
+
+
+def test_fields_of_feeds(spark, folder):
+    like = TB.feed_payloads(spark, folder).where("source_seq = 2")
+    later = date(2024, 2, 2)
+    rss = '<rss xmlns:dc="u"><channel><item id="1"><title>T</title><dc:date>d</dc:date><a>1</a><a><b>2</b></a></item><item><title/></item></channel></rss>'
+    bodies = [
+        (1, 1, "remoteok_api", DAY, '[{"legal": 1}, {"a": [1, "x", {"b": null}], "A": {"c.d": true}}, [[]], "text"]'),
+        (2, 1, "remoteok_api", later, '[0, {"a": [2, 3], "a.b": {}}]'), (3, 1, "rss", DAY, rss), (4, 1, "lever", DAY, '[{"broken": '),
+    ]
+    made = spark.createDataFrame(bodies, "source_seq long, request_seq long, type string, run_date date, body string")
+    payloads = made.crossJoin(like.select("attempt", "fetched_at", "status", "request_url"))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in catalog.fields_from(payloads.unionByName(payloads)).collect()}
+    ok, one, both = "remoteok_api", (1, 1, DAY, DAY), (2, 2, DAY, later)
+    assert got == {
+        (ok, "", "object"): both, (ok, "", "array"): one, (ok, "", "string"): one, (ok, "[]", "array"): one, (ok, "a", "array"): both,
+        (ok, "a[]", "number"): both, (ok, "a[]", "string"): one, (ok, "a[]", "object"): one, (ok, "a[].b", "null"): one, (ok, "A", "object"): one,
+        (ok, "A.c.d", "boolean"): one, (ok, "a.b", "object"): (1, 1, later, later), ("rss", "", "object"): (2, 1, DAY, DAY),
+        ("rss", "title", "string"): (2, 1, DAY, DAY), ("rss", "dc:date", "string"): one, ("rss", "a", "string"): one,
+    }
