@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobleads.functions import similarity as SIM
+from jobleads.functions.stage import pin
 from jobleads.session import cut_lineage
 
 ARRIVAL = ("source_seq", "request_seq", "item_seq")
@@ -67,10 +68,15 @@ def similar_title_pairs(groups: DataFrame) -> DataFrame:
 def _verified(cand: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Candidate pairs with similarity >= 92, the smaller title first."""
     n = F.length("title_a") + F.length("title_b")
-    # Levenshtein bound: pairs whose distance already exceeds 2n/25 cannot match.
-    lev = F.levenshtein(F.col("title_a"), F.col("title_b"))
-    cand = cand.withColumn("lev", lev).where(F.col("lev") * 25 <= n * 2)
-    cand = cand.withColumn("lcs", SIM.lcs_length("title_a", "title_b"))
+    # What both titles begin and end with is common; only what lies between is searched.
+    shared = lambda a, b: F.length(F.regexp_extract(F.concat(a, F.lit("\0"), b), "^([^\0]*)[^\0]*+\0\\1", 1))
+    cand = pin(pin(cand, "title_a", "title_b").withColumn("head", shared(F.col("title_a"), F.col("title_b"))), "head")
+    cand = pin(cand.withColumns({f"rest_{s}": F.reverse(F.expr(f"substring(title_{s}, head + 1)")) for s in "ab"}), "rest_a", "rest_b")
+    cand = pin(cand.withColumn("tail", shared(F.col("rest_a"), F.col("rest_b"))), "tail")
+    cand = pin(cand.withColumns({f"rest_{s}": F.expr(f"substring(rest_{s}, tail + 1)") for s in "ab"}), "rest_a", "rest_b")
+    # The Levenshtein distance is at most that by insertions and deletions; it is only worked out up to the bound.
+    cand = cand.where("levenshtein(rest_a, rest_b, cast((length(title_a) + length(title_b)) * 2 div 25 as int)) >= 0")
+    cand = pin(cand.withColumn("lcs", F.col("head") + F.col("tail") + SIM.lcs_length("rest_a", "rest_b")), "lcs")
     d = n - F.col("lcs") * 2
     matched = cand.where(d * 25 <= n * 2)
     lo = F.least("title_a", "title_b")

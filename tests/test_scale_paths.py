@@ -108,6 +108,13 @@ def test_similar_titles_equal_brute_force(spark):
     assert got == {(a, b) for a in titles for b in titles if a < b and ratio(a, b) >= 92}
 
 
+def test_long_titles_that_differ_in_length_only(spark):
+    """Titles of one letter share all their letter pairs."""
+    titles = spark.range(300, 600).selectExpr("repeat('x', cast(id as int)) as title_key")
+    found = {(len(r.title_a), len(r.title_b)) for r in approx_similar_pairs(titles).collect()}
+    assert found == {(a, b) for a in range(300, 600) for b in range(a + 1, 600) if 25 * (b - a) <= 2 * (a + b)}
+
+
 def test_approximate_pairs_find_nine_in_ten(spark):
     """Variants of made-up titles with one to three letters changed, over many companies."""
     rng = random.Random(5)
