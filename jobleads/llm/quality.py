@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobleads.operators.rank import ordered_rank
+from jobleads.session import cut_lineage
 
 WORDS = re.compile(r"\w+|[^\w\s]+")
 # A word counts once for being there and once more for each of these numbers of occurrences it reaches.
@@ -179,10 +180,11 @@ def draw(
     """The ``model.share`` of ``docs`` with the largest draws: id, log_weight, draw and ``draw_rank`` from 1.
 
     Equal draws go by id.  Texts are read once; only ids and numbers are ordered."""
-    scored = weigh(docs, model, text_column).select(
-        F.col(f"`{id_column}`"), "log_weight", _drawn(id_column, settings).alias("draw"))
+    # Ordering reads its input twice, so what it reads is stored first.
+    scored = cut_lineage(weigh(docs, model, text_column).select(
+        F.col(f"`{id_column}`"), "log_weight", _drawn(id_column, settings).alias("draw")))
     ranked = ordered_rank(scored, [F.desc("draw"), F.asc(id_column)], "draw_rank")
-    return ranked.where(F.col("draw_rank") <= round(model.share * docs.count()))
+    return ranked.where(F.col("draw_rank") <= round(model.share * scored.count()))
 
 
 def resample(
