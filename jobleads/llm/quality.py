@@ -1,11 +1,15 @@
 """Quality filter by importance resampling.
 
-Two generative models of hashed words are fitted: one on documents known to be
-good (the target) and one on all documents (raw text).  Both say how likely a
-document is to hold a word, and to hold it often.  The log-ratio of their
-probabilities is a document's importance weight.  Words whose counts differ no
-more than chance explains weigh nothing, or else the noise of thousands of rare
-words would drown the few that tell toxic text from clean text.  Documents are then drawn
+Two generative models of hashed words and word pairs are fitted: one on documents
+known to be good (the target) and one on all documents (raw text).  Both say how
+likely a document is to hold a word or a pair of neighbouring words, and to hold a
+word often.  The log-ratio of their probabilities is a document's importance weight.
+What differs no more than chance explains weighs nothing, or else the noise of
+thousands of rare words would drown the few that tell toxic text from clean text.
+
+There are far more pairs than buckets, and a long document meets many buckets that
+a foreign pair has spoilt.  So every pair is counted in two tables by independent
+hashes, and weighs only what both say.  Documents are then drawn
 without replacement in proportion to their weights: Gumbel noise is added to
 each log-weight and the k largest are kept.
 
@@ -22,7 +26,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -43,19 +47,21 @@ REPETITIVE = (0.1, 0.2, 0.4)
 class ResamplingSettings:
     """``labelled`` bounds the sample of labelled documents, ``keep`` is the
     share of good documents to keep, ``smoothing`` counts are added per bucket, and
-    a difference counts from ``certainty`` standard deviations."""
+    a difference counts from ``certainty`` standard deviations, that of a pair from
+    ``pair_certainty``.  Each of the three tables has ``buckets`` places."""
 
     buckets: int = 1 << 18
     labelled: int = 40_000
     smoothing: float = 0.5
     certainty: float = 3.0
+    pair_certainty: float = 4.0
     keep: float = 0.98
     seed: int = 5
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """Log-ratio per bucket, and the share of all documents to draw."""
+    """Log-ratio per bucket (words, then both tables of pairs), and the share of all documents to draw."""
 
     ratios: np.ndarray
     share: float
@@ -74,17 +80,30 @@ class Buckets(dict):
         bucket = self[word] = zlib.crc32(word.encode()) % self.count
         return bucket
 
-    def of(self, text: str) -> np.ndarray:
-        """Distinct buckets for what the text holds, and how often."""
+    def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct buckets for the words that the text holds, and how often, and two buckets for each distinct pair."""
         words = WORDS.findall(text.lower())
         if not words:
-            return np.zeros(0, np.int64)
+            return np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
         found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         repeats = ((found[2:] == found[1:-1]) | (found[2:] == found[:-2])).sum() / len(found)
         values, counts = np.unique(found, return_counts=True)
         often = [(values[counts >= n] * 48_271 + n * 7_919) % self.count for n in OFTEN]
         repetitive = [self[f"\0{share}"] for share in REPETITIVE if repeats >= share]
-        return np.unique(np.concatenate([values, *often, np.array(repetitive, np.int64)]))
+        return np.unique(np.concatenate([values, *often, np.array(repetitive, np.int64)])), self._pairs(found)
+
+    def _pairs(self, found: np.ndarray) -> np.ndarray:
+        """Places of all distinct pairs of neighbours in the second and the third table."""
+        mixed = np.unique(found[:-1] * self.count + found[1:]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = np.stack([mixed >> np.uint64(40), (mixed >> np.uint64(16)) & np.uint64(0xFFFFFF)]).astype(np.int64)
+        return hashes % self.count + [[self.count], [2 * self.count]]
+
+
+def log_weight(ratios: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> float:
+    """Sum over a document's buckets; a pair weighs the smaller of its two ratios, and nothing if they disagree."""
+    one, other = ratios[pairs]
+    agreed = np.where(np.abs(one) < np.abs(other), one, other)[one * other > 0]
+    return float(ratios[words].sum(dtype=np.float64) + agreed.sum(dtype=np.float64))
 
 
 def log_ratios(raw: np.ndarray, good: np.ndarray, share: float, settings: ResamplingSettings) -> np.ndarray:
@@ -117,13 +136,15 @@ def fit(
     """
     source = docs.select(F.col(f"`{id_column}`").alias("id"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
     sample = F.broadcast(_labelled_sample(labelled, settings))  # bounded by settings.labelled
+    places = 3 * settings.buckets
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # The last place counts the documents themselves.
-        buckets, (raw, good) = Buckets(settings.buckets), np.zeros((2, settings.buckets + 1), np.int64)
+        buckets, (raw, good) = Buckets(settings.buckets), np.zeros((2, places + 1), np.int64)
         for batch in batches:
             for text, is_target in zip(batch["text"], batch["target"]):
-                found = np.append(buckets.of(text), settings.buckets)
+                words, pairs = buckets.of(text)
+                found = np.concatenate([words, pairs.ravel(), [places]])
                 raw[found] += 1
                 if is_target:
                     good[found] += 1
@@ -136,11 +157,12 @@ def fit(
         .mapInPandas(count, "bucket int, raw long, good long")
         .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas()
     )
-    raw, good = np.zeros((2, settings.buckets + 1))
+    raw, good = np.zeros((2, places + 1))
     raw[counts["bucket"]], good[counts["bucket"]] = counts["raw"], counts["good"]
     if not good[-1]:
-        return ImportanceModel(np.zeros(settings.buckets, np.float32), 1.0)
-    ratios = log_ratios(raw[:-1], good[:-1], good[-1] / raw[-1], settings)
+        return ImportanceModel(np.zeros(places, np.float32), 1.0)
+    tables = (slice(settings.buckets), settings), (slice(settings.buckets, places), replace(settings, certainty=settings.pair_certainty))
+    ratios = np.concatenate([log_ratios(raw[part], good[part], good[-1] / raw[-1], chosen) for part, chosen in tables])
 
     held = weigh(source.join(sample.where("held"), "id"), ImportanceModel(ratios, 1.0), "text")
     scores = held.select("good", _drawn("id", settings).alias("score")).toPandas()
@@ -156,9 +178,9 @@ def weigh(docs: DataFrame, model: ImportanceModel, text_column: str = "text") ->
     @F.pandas_udf("double")
     def weight(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ratios = shared.value
-        buckets = Buckets(len(ratios))
+        buckets = Buckets(len(ratios) // 3)
         for batch in batches:
-            yield pd.Series([float(ratios[buckets.of(text)].sum(dtype=np.float64)) for text in batch], dtype="float64")
+            yield pd.Series([log_weight(ratios, *buckets.of(text)) for text in batch], dtype="float64")
 
     return docs.withColumn("log_weight", weight(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))))
 
