@@ -136,33 +136,40 @@ def fit(
     """
     source = docs.select(F.col(f"`{id_column}`").alias("id"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
     sample = F.broadcast(_labelled_sample(labelled, settings))  # bounded by settings.labelled
-    places = 3 * settings.buckets
+    joined = source.join(sample, "id", "left")
+    target = F.coalesce(F.col("good") & ~F.col("held"), F.lit(False)).alias("target")
+    documents, targets = joined.agg(F.count("*"), F.count_if(target)).first()
+    ratios = np.zeros(3 * settings.buckets, np.float32)
+    if not targets:
+        return ImportanceModel(ratios, 1.0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The last place counts the documents themselves.
-        buckets, (raw, good) = Buckets(settings.buckets), np.zeros((2, places + 1), np.int64)
+        buckets, (raw, good) = Buckets(settings.buckets), np.zeros((2, 3 * settings.buckets), np.int64)
         for batch in batches:
             for text, is_target in zip(batch["text"], batch["target"]):
                 words, pairs = buckets.of(text)
-                found = np.concatenate([words, pairs.ravel(), [places]])
+                found = np.concatenate([words, pairs.ravel()])
                 raw[found] += 1
                 if is_target:
                     good[found] += 1
         used = np.flatnonzero(raw)
         yield pd.DataFrame({"bucket": used, "raw": raw[used], "good": good[used]})
 
-    target = F.coalesce(F.col("good") & ~F.col("held"), F.lit(False)).alias("target")
-    counts = (
-        source.join(sample, "id", "left").select("text", target)
-        .mapInPandas(count, "bucket int, raw long, good long")
-        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toPandas()
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of_pairs = replace(settings, certainty=settings.pair_certainty)
+        for batch in batches:
+            raw, good = batch["raw"].to_numpy(float), batch["good"].to_numpy(float)
+            words, pairs = (log_ratios(raw, good, targets / documents, chosen) for chosen in (settings, of_pairs))
+            batch["ratio"] = np.where(batch["bucket"] < settings.buckets, words, pairs)
+            yield batch.loc[batch["ratio"] != 0, ["bucket", "ratio"]]
+
+    # Only buckets beyond chance come to the driver; there can't be more than the tables have places.
+    telling = (
+        joined.select("text", target).mapInPandas(count, "bucket int, raw long, good long")
+        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))
+        .mapInPandas(compare, "bucket int, ratio float").toPandas()
     )
-    raw, good = np.zeros((2, places + 1))
-    raw[counts["bucket"]], good[counts["bucket"]] = counts["raw"], counts["good"]
-    if not good[-1]:
-        return ImportanceModel(np.zeros(places, np.float32), 1.0)
-    tables = (slice(settings.buckets), settings), (slice(settings.buckets, places), replace(settings, certainty=settings.pair_certainty))
-    ratios = np.concatenate([log_ratios(raw[part], good[part], good[-1] / raw[-1], chosen) for part, chosen in tables])
+    ratios[telling["bucket"]] = telling["ratio"]
 
     held = weigh(source.join(sample.where("held"), "id"), ImportanceModel(ratios, 1.0), "text")
     scores = held.select("good", _drawn("id", settings).alias("score")).toPandas()
