@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from jobleads import rules as R
 from jobleads.functions import evidence as E
+from jobleads.operators import classify as C
+from jobleads.operators import qualify as Q
 
 
 def _texts():
@@ -45,3 +47,10 @@ def test_a_text_is_scanned_once_for_a_whole_list(spark):
     for found in (E.matched_words(F.col("t"), R.TECH_TERMS), E.first_pattern_pos(F.col("t"), R.HARD_RESTRICTION_PATTERNS)):
         plan = _plan(df.select(found))
         assert len(re.findall(r"\bt#\d+ RLIKE|regexp_extract_all\(t#", plan)) == 1
+
+
+def test_remote_evidence_is_left_out_where_only_the_class_is_needed(spark, small_folder):
+    postings = spark.read.parquet(f"{small_folder}/job_postings.parquet")
+    remote = C.with_remote(Q.description_fields(Q.short_fields(postings)))
+    assert "__weak_pos" in _plan(remote.select("weak_evidence"))
+    assert "__weak_pos" not in _plan(remote.select("remote_class"))
