@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobleads import rules as R
+from jobleads.functions import batch_search as B
 from jobleads.functions import evidence as E
 from jobleads.operators import classify as C
 from jobleads.operators import dedup as DD
@@ -43,7 +44,7 @@ def matching_entries(rules: R.RuleSet = R.DEFAULT_RULES) -> Column:
     anywhere = E.contains_any(F.col("m_location"), rules.location_strong_words)
     found = {
         "V2": E.matched_positions(F.col("m_title"), rules.non_core_terms, E.quoted_alternation),
-        "V6": E.matched_positions(F.col("__restrictions"), rules.hard_restriction_patterns),
+        "V6": B.matched_positions(F.col("__restrictions"), rules.hard_restriction_patterns),
         "V7": F.when(~anywhere, E.matched_positions(F.col("m_location"), place_words)).otherwise(F.array().cast("array<int>")),
         "V8": E.matched_positions(F.col("m_company"), rules.agency_terms, E.quoted_alternation),
         "V9": E.matched_positions(F.col("m_company"), rules.anonymous_terms, E.quoted_alternation),
