lead_history: parse responses once and shuffle lead texts once

Symptom: Building the lists of all run dates moved 211 MB through shuffles for 16 MB of landed responses.
Evidence: Spark's event log showed response bodies shuffled twice and parsed three times, all feed items shuffled to look up a few empty pages, and whole leads shuffled at each step from duplicate removal to the marks for new companies and jobs.
Fix: Parsed responses are stored and read from there. Empty responses are stored by themselves, so Spark knows that they are few. Leads are compared, ranked and looked up by their keys, and their texts join the result once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1566 -> 1502 s, shuffle 2.06 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.48 GB, longest task 67 -> 58 s, peak JVM execution memory of a task 415 -> 246 MB; at 6 GB of input CPU 4693 -> 2882 s, shuffle 11.80 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.91 GB, longest task 92 -> 94 s, peak JVM execution memory of a task 529 -> 383 MB; with hot keys, at 1 GB of input CPU 1532 -> 1148 s, shuffle 2.06 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.48 GB, longest task 63 -> 46 s, peak JVM execution memory of a task 415 -> 246 MB.

@@ -152,8 +152,16 @@ def ingest_ashby(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest_type(spark, folder, "ashby")
 
 
-def ingest_from(payloads: DataFrame, sources: DataFrame, request: tuple[str, ...] = FD.REQUEST) -> DataFrame:
-    """Canonical postings of the enabled sources' responses; of each ``request`` the highest attempt counts."""
+def ingest_from(payloads: DataFrame, sources: DataFrame, request: tuple[str, ...] = FD.REQUEST, once: bool = False) -> DataFrame:
+    """Canonical postings of the enabled sources' responses; of each ``request`` the highest attempt counts.
+
+    With ``once``, parsed responses are stored first (see `parsed_once`): else every
+    format, and the search for empty pages, shuffles and parses the bodies anew."""
+    if once:
+        p = parsed_once(payloads, sources, request)
+        # Stored by themselves, empty responses have a known size: while they are few, Spark need not shuffle all others to join them.
+        empty = stored(p.where("items = 0").select(*FD.REQUEST, "run_date", "type", "usable", "items"))
+        return postings_from(FD.before_empty_page(p, empty), sources, all_pages=True)
     return postings_from(FD.parsed(payloads.join(enabled(sources).select("source_seq"), "source_seq", "left_semi"), request), sources)
 
 

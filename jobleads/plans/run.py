@@ -27,12 +27,12 @@ AS_OF = Q.DEFAULT_AS_OF
 DEFAULT_RUN_DATE = "2024-01-31"
 
 
-def run_postings(payloads: DataFrame, sources: DataFrame, request: tuple[str, ...] = FD.REQUEST) -> DataFrame:
-    """Canonical postings of a run with their source's company facts.
+def run_postings(payloads: DataFrame, sources: DataFrame, request: tuple[str, ...] = FD.REQUEST, once: bool = False) -> DataFrame:
+    """Canonical postings of a run with their source's company facts; for ``once`` see `ingest.ingest_from`.
 
     ``item_seq`` is the item's position within its response, so arrival order
     is (source_seq, request_seq, item_seq) as in the catalog and request order."""
-    return with_company_facts(IG.ingest_from(payloads, sources, request), sources)
+    return with_company_facts(IG.ingest_from(payloads, sources, request, once), sources)
 
 
 def with_company_facts(postings: DataFrame, sources: DataFrame) -> DataFrame:
@@ -89,27 +89,33 @@ def lead_run(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
 
 # Arrival order over several runs: unique across them, and the usual order within each.
 ARRIVAL_BY_RUN = ("run_date", *DD.ARRIVAL)
+FIRST_SEEN = ("new_company", "last_listed", "new_job")
 
 
 def leads_by_run(payloads: DataFrame, sources: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """The ranked leads of every run date: run_date, lead_rank, the 22 lead columns and url_key.
+    """The ranked leads of every run date: run_date, lead_rank, the 22 lead columns and what `with_first_seen` adds.
 
     All dates are worked out together.  Ages count to each date's midnight UTC.
     Duplicates conflict within a date only: dates become part of the keys that leads are compared by."""
-    postings = run_postings(payloads, sources, ("run_date", *FD.REQUEST))
+    postings = run_postings(payloads, sources, ("run_date", *FD.REQUEST), once=True)
     q = Q.qualified_leads(postings, suffixes, D.start_of_day(F.col("run_date")), keep=ARRIVAL_BY_RUN)
     of_run = lambda key: F.concat_ws(" ", F.col("run_date").cast("string"), key)
-    q = cut_lineage(q.withColumns({"own_url_key": F.col("url_key"), "url_key": of_run("url_key"), "company_key": of_run("company_key")}))
-    kept = DD.greedy_dedup(q, ARRIVAL_BY_RUN)
-    ranked = RK.ordered_rank(kept, [F.col("run_date").asc(), *RK.final_order(DD.ARRIVAL)], "overall_rank")
-    before = ranked.groupBy("run_date").agg((F.min("overall_rank") - 1).alias("before"))
-    return ranked.join(before, "run_date").select(
-        "run_date", (F.col("overall_rank") - F.col("before")).cast("int").alias("lead_rank"), *Q.LEAD_COLUMNS,
+    q = q.withColumns({"own_url_key": F.col("url_key"), "url_key": of_run("url_key"), "company_key": of_run("company_key")})
+    q = cut_lineage(q.withColumn("lead", F.monotonically_increasing_id()))
+    # Leads are compared, ordered and looked up by their keys alone; their texts are shuffled once, to join the result.
+    order = [F.col("run_date").asc(), *RK.final_order(DD.ARRIVAL)]
+    keys = q.select("lead", *ARRIVAL_BY_RUN, "quality_tier", "icp_score", "posted_date", "company", "company_domain", "own_url_key", "url_key", *DD.GROUP)
+    ranked = RK.ordered_rank(DD.greedy_dedup(keys, ARRIVAL_BY_RUN), order, "overall_rank")
+    before = ranked.groupBy("run_date").agg((F.min("overall_rank") - 1).alias("before"))  # one row per calendar day of operation
+    listed = ranked.join(F.broadcast(before), "run_date").select(
+        "lead", "run_date", (F.col("overall_rank") - F.col("before")).cast("int").alias("lead_rank"), "company_domain",
         F.col("own_url_key").alias("url_key"))
+    seen = with_first_seen(listed).drop("company_domain", "url_key")
+    return q.select("lead", *Q.LEAD_COLUMNS).join(seen, "lead").select("run_date", "lead_rank", *Q.LEAD_COLUMNS, *FIRST_SEEN)
 
 
 def with_first_seen(listed: DataFrame) -> DataFrame:
-    """``listed`` (from `leads_by_run`) with what earlier lists held.
+    """``listed`` leads (with run_date, company_domain and url_key) and what earlier lists held.
 
     ``last_listed`` is the latest earlier date with a lead of the company, ``new_company`` tells that there is none,
     and ``new_job`` that no earlier list held the job's URL key."""
@@ -117,7 +123,7 @@ def with_first_seen(listed: DataFrame) -> DataFrame:
     companies = listed.select("company_domain", "run_date").distinct().withColumn("last_listed", F.lag("run_date").over(earlier))
     jobs = listed.groupBy("url_key").agg(F.min("run_date").alias("first_date"))
     return listed.join(companies, ["company_domain", "run_date"]).join(jobs, "url_key").select(
-        "run_date", "lead_rank", *Q.LEAD_COLUMNS, F.col("last_listed").isNull().alias("new_company"), "last_listed",
+        *listed.columns, F.col("last_listed").isNull().alias("new_company"), "last_listed",
         (F.col("first_date") == F.col("run_date")).alias("new_job"))
 
 
@@ -130,7 +136,7 @@ def lead_history_to(spark: SparkSession, folder: str, out_folder: str) -> DataFr
     # One row per calendar day of operation.
     dates = [str(r[0]) for r in payloads.where("run_date is not null").select("run_date").distinct().collect()]
     RP.export_leads_by_date(listed, out_folder, dates)
-    return with_first_seen(listed)
+    return listed
 
 
 def lead_history(spark: SparkSession, folder: str) -> DataFrame:
