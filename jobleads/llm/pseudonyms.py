op6_pseudonyms: pass over text where no personal data can begin

Symptom: Replacing personal data took 617 JVM CPU seconds per GB of documents.
Evidence: Stack samples showed nearly all of that time in the search pattern, which tried some ten alternatives at every character and read every word as a possible mail address.
Fix: One look at the next character rules out all numeric formats at most places. Texts without an at sign are searched for numbers alone. Matches and pseudonyms stay the same.
Effect: at 0.6 GB of input CPU 605 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 50 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4467 -> 778 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 110 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 302 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -43,7 +43,9 @@ PHONE = (
     r"|(?<!\w)\([0-9]{3}\)[ .-]?[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
     r"|(?<![\w.-])[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}(?![.-]?[0-9A-Za-z])"
 )
-CANDIDATE = "|".join((MAIL, ADDRESS, DATE, PHONE, SOCIAL, CARD))
+# All but mail addresses begin with one of a few characters, so that one look passes over any other place in a text.
+NUMBER = rf"(?=[0-9+(])(?:{'|'.join((ADDRESS, DATE, PHONE, SOCIAL, CARD))})"
+CANDIDATE = f"{MAIL}|{NUMBER}"
 
 ROUNDS = 8
 # Days change places within their era, so that dates of living people stay plausible: first day, and two factors of the number of days.
@@ -169,9 +171,11 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", count_col
     """
     text = f"`{text_column}`"
     columns = [c for c in docs.columns if c != count_column]
+    # Without an at sign there is no mail address, and no word has to be read for one.
+    search = lambda pattern: f"regexp_extract_all({text}, {_text(pattern)}, 0)"
     found = docs.select(
         *[F.col(f"`{c}`") for c in columns],
-        F.expr(f"regexp_extract_all({text}, {_text(CANDIDATE)}, 0)").alias("__found"),
+        F.expr(f"if(contains({text}, '@'), {search(CANDIDATE)}, {search(NUMBER)})").alias("__found"),
     )
     new = found.withColumn("__new", F.expr(f"transform(__found, m -> {pseudonym('m', key)})"))
     # The text between the candidates, interleaved with what replaces them.

@@ -4,6 +4,7 @@ import os
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from jobleads.llm import neighbours, pseudonyms, url_filter
 
@@ -137,3 +138,18 @@ def test_pseudonyms_are_a_permutation(spark):
     got = [r.text for r in pseudonyms.pseudonymise(docs, "k").collect()]
     assert len({t.split()[0] for t in got}) == len({t.split()[1] for t in got}) == 3000
     assert got[:9] != [r.text for r in pseudonyms.pseudonymise(docs.where("doc_id < 9"), "other").orderBy("doc_id").collect()]
+
+
+def test_quick_search_finds_what_each_shape_finds(spark):
+    """Values made up for the test, alone, joined in odd ways, and missing."""
+    values = ["jo.doe@mail.example", "7+a@b.example", "10.20.30.40", "2024-02-29", "31/12/1999", "+49 (30) 1234 567", "(555) 010-9999",
+              "555-010-9999", "123-45-6789", "4111 1111 1111 1111", "v1.2.3.4", "@", "+", "(", "é", ""]
+    texts = values + [a + joint + b for a in values for b in values for joint in ("", " ", "(", ".")] + [None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    shapes = "|".join((pseudonyms.MAIL, pseudonyms.ADDRESS, pseudonyms.DATE, pseudonyms.PHONE, pseudonyms.SOCIAL, pseudonyms.CARD))
+    found = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    both = docs.select("text", found(shapes).alias("want"), found(pseudonyms.CANDIDATE).alias("got"), found(pseudonyms.NUMBER).alias("numbers")).collect()
+    assert all(r.got == r.want and ("@" in (r.text or "") or r.numbers == r.want) for r in both)
+    assert sum(bool(r.got) for r in both) > 500
+    kept = {r.doc_id: (r.text, r.n_replaced) for r in pseudonyms.pseudonymise(docs, "k").collect()}
+    assert len(kept) == len(texts) and kept[len(texts) - 1] == (None, 0) and kept[texts.index("")] == ("", 0)
