@@ -3,9 +3,11 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobleads.operators import qualify as Q
 from jobleads.plans import leads
+from jobleads.sources import tables as TB
 
 NOW = datetime(2024, 1, 31, tzinfo=timezone.utc)
 SCHEMA = (
@@ -80,3 +82,24 @@ def test_final_list(spark, postings, tmp_path):
     spark.createDataFrame(suffixes, "suffix string, kind string, labels int, added_on date").write.parquet(f"{tmp_path}/domain_suffixes.parquet")
     ranked = leads.ranked_leads(spark, str(tmp_path)).collect()
     assert sorted((r.lead_rank, r.job_url.rsplit("/", 1)[1]) for r in ranked) == [(1, "1"), (2, "3"), (3, "4"), (4, "7")]
+
+
+def test_gates_read_verdicts_instead_of_searching_again(spark, small_folder):
+    postings = TB.job_postings(spark, small_folder)
+    plan = Q.featurize_passing(postings)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if line.strip(" :+-").startswith("Filter")]
+    assert len(filters) >= 4 and not any("exists(" in line for line in filters)
+    # Of the filters that need no text, the last line holds the first to run.
+    assert "trust_score" in filters[-1] and "headcount_bucket" in filters[-1]
+
+
+def test_missing_values_and_repeated_rows_pass_as_gate_by_gate(spark, small_folder):
+    postings = TB.job_postings(spark, small_folder)
+    odd = postings.unionByName(postings)
+    for field in ("trust_score", "posted", "company_meta", "company", "title", "location", "url", "description"):
+        odd = odd.unionByName(postings.withColumn(field, F.lit(None).cast(postings.schema[field].dataType)))
+    every = Q.featurize(odd)
+    passing = every.where(" and ".join(Q.GATES))
+    rows = lambda df: sorted(map(str, df.select("item_seq", *Q.FEATURE_FIELDS).collect()))
+    want = rows(passing)
+    assert want and rows(Q.featurize_passing(odd)) == want
